@@ -30,36 +30,28 @@ def _point(pos: Column, t: Column, v: Column) -> Column:
     return F.struct(pos.cast("long").alias("p"), t.cast("long").alias("t"), v.cast("double").alias("v"))
 
 
-def interpolate_linear(
+def with_known_neighbours(
     df: DataFrame,
     value_columns: Sequence[str],
     *,
     time_column: str,
     tie_breakers: Sequence[Column] = (),
-    by: str = "position",
     partition_by: Sequence[str] = (),
     bucket_micros: int = DAY_MICROS,
 ) -> DataFrame:
-    """Fill NULLs in ``value_columns`` linearly between the nearest known rows.
+    """Rows with a time, each with its nearest known points per value column.
 
-    Rows are ordered by ``time_column`` then ``tie_breakers``, which must give
-    a total order. A NULL between known points (p0, v0) and (p1, v1) becomes
-    ``v0 + (v1 - v0) * (p - p0) / (p1 - p0)``, where p is the row position
-    (``by="position"``) or the row time in microseconds (``by="time"``; equal
-    times give v0). After the last known point a gap takes that value; before
-    the first it stays NULL. Rows whose time is NULL pass through unfilled.
-    ``partition_by`` names key columns of independent series.
+    Adds ``_t`` (time in microseconds), ``_gpos`` (position in the series,
+    from 1, ordered by time then ``tie_breakers``) and, per value column v,
+    ``_prev_<v>`` and ``_next_<v>``: structs (p, t, v) of the last known row
+    at or before this one and the first known row at or after it, NULL when
+    there is none. Rows whose time is NULL are left out.
     """
-    if by not in ("position", "time"):
-        raise ValueError("by must be 'position' or 'time'")
     keys = list(partition_by)
     t = F.unix_micros(F.col(time_column).cast("timestamp"))
-    original = df.columns
-
     timed = df.where(F.col(time_column).isNotNull()).withColumns(
         {"_t": t, "_b": F.floor(t / F.lit(bucket_micros))}
     )
-    untimed = df.where(F.col(time_column).isNull())
 
     order = [F.col("_t")] + list(tie_breakers)
     in_bucket = Window.partitionBy(*keys, "_b")
@@ -79,8 +71,8 @@ def interpolate_linear(
         "_offset", F.coalesce(F.sum("_n").over(series.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long")
     )
 
-    def shift(pt: str) -> Column:
-        c = F.col(pt)
+    def shift(name: str) -> Column:
+        c = F.col(name)
         return F.when(c.isNotNull(), _point(c["p"] + F.col("_offset"), c["t"], c["v"]))
 
     summary = summary.withColumns(
@@ -99,22 +91,54 @@ def interpolate_linear(
     rows = timed.join(summary, on=[*keys, "_b"], how="inner")
     up_to_row = in_bucket.orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     from_row = in_bucket.orderBy(F.col("_pos").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    filled = {}
-    for v in value_columns:
-        local_prev = F.last(f"_pt_{v}", ignorenulls=True).over(up_to_row)
-        local_next = F.last(f"_pt_{v}", ignorenulls=True).over(from_row)
-        rows = rows.withColumns({f"_lprev_{v}": local_prev, f"_lnext_{v}": local_next})
+    rows = rows.withColumns(
+        {f"_lprev_{v}": F.last(f"_pt_{v}", ignorenulls=True).over(up_to_row) for v in value_columns}
+        | {f"_lnext_{v}": F.last(f"_pt_{v}", ignorenulls=True).over(from_row) for v in value_columns}
+    )
+    neighbours = {"_gpos": F.col("_pos") + F.col("_offset")}
     for v in value_columns:
-        def globalise(name: str) -> Column:
-            c = F.col(name)
-            return F.when(c.isNotNull(), _point(c["p"] + F.col("_offset"), c["t"], c["v"]))
+        neighbours[f"_prev_{v}"] = F.coalesce(shift(f"_lprev_{v}"), F.col(f"_cprev_{v}"))
+        neighbours[f"_next_{v}"] = F.coalesce(shift(f"_lnext_{v}"), F.col(f"_cnext_{v}"))
+    rows = rows.withColumns(neighbours)
+    helpers = ["_b", "_pos", "_offset"] + [
+        f"_{k}_{v}" for v in value_columns for k in ("pt", "cprev", "cnext", "lprev", "lnext")
+    ]
+    return rows.drop(*helpers)
+
 
-        prev = F.coalesce(globalise(f"_lprev_{v}"), F.col(f"_cprev_{v}"))
-        nxt = F.coalesce(globalise(f"_lnext_{v}"), F.col(f"_cnext_{v}"))
+def interpolate_linear(
+    df: DataFrame,
+    value_columns: Sequence[str],
+    *,
+    time_column: str,
+    tie_breakers: Sequence[Column] = (),
+    by: str = "position",
+    partition_by: Sequence[str] = (),
+    bucket_micros: int = DAY_MICROS,
+) -> DataFrame:
+    """Fill NULLs in ``value_columns`` linearly between the nearest known rows.
+
+    Rows are ordered by ``time_column`` then ``tie_breakers``, which must give
+    a total order. A NULL between known points (p0, v0) and (p1, v1) becomes
+    ``v0 + (v1 - v0) * (p - p0) / (p1 - p0)``, where p is the row position
+    (``by="position"``) or the row time in microseconds (``by="time"``; equal
+    times give v0). After the last known point a gap takes that value; before
+    the first it stays NULL. Rows whose time is NULL pass through unfilled.
+    ``partition_by`` names key columns of independent series.
+    """
+    if by not in ("position", "time"):
+        raise ValueError("by must be 'position' or 'time'")
+    original = df.columns
+    rows = with_known_neighbours(
+        df, value_columns, time_column=time_column, tie_breakers=tie_breakers,
+        partition_by=partition_by, bucket_micros=bucket_micros,
+    )
+    filled = {}
+    for v in value_columns:
+        prev, nxt = F.col(f"_prev_{v}"), F.col(f"_next_{v}")
         if by == "position":
-            here = (F.col("_pos") + F.col("_offset")).cast("double")
             span = (nxt["p"] - prev["p"]).cast("double")
-            step = (nxt["v"] - prev["v"]) * (here - prev["p"]) / span
+            step = (nxt["v"] - prev["v"]) * (F.col("_gpos").cast("double") - prev["p"]) / span
         else:
             span = (nxt["t"] - prev["t"]).cast("double")
             step = F.when(span == 0, F.lit(0.0)).otherwise((nxt["v"] - prev["v"]) * (F.col("_t") - prev["t"]) / span)
@@ -125,5 +149,42 @@ def interpolate_linear(
             .otherwise(prev["v"] + step)
         )
     rows = rows.withColumns(filled).select(*original)
+    untimed = df.where(F.col(time_column).isNull())
     untimed = untimed.withColumns({v: F.col(v).cast("double") for v in value_columns}).select(*original)
     return rows.unionByName(untimed)
+
+
+def null_runs(
+    df: DataFrame,
+    value_columns: Sequence[str],
+    *,
+    time_column: str,
+    tie_breakers: Sequence[Column] = (),
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Maximal runs of consecutive NULLs per value column, over rows with a time.
+
+    One row per run: ``value_column`` (from ``names``), ``gap_start`` and
+    ``gap_end`` (times of its first and last row), ``run_rows`` and
+    ``filled`` (a known value follows the run and one precedes it, so linear
+    filling closes it). Rows of one run share their previous known point, so
+    grouping by it finds the runs without a global ordering.
+    """
+    names = list(names or value_columns)
+    rows = with_known_neighbours(df, value_columns, time_column=time_column, tie_breakers=tie_breakers)
+    runs = None
+    for v, name in zip(value_columns, names):
+        prev, nxt = F.col(f"_prev_{v}"), F.col(f"_next_{v}")
+        part = (
+            rows.where(F.col(v).isNull())
+            .groupBy(F.coalesce(prev["p"], F.lit(0)).alias("_run"))
+            .agg(
+                F.min(time_column).alias("gap_start"),
+                F.max(time_column).alias("gap_end"),
+                F.count(F.lit(1)).alias("run_rows"),
+                F.max(prev.isNotNull() & nxt.isNotNull()).alias("filled"),
+            )
+            .select(F.lit(name).alias("value_column"), "gap_start", "gap_end", "run_rows", "filled")
+        )
+        runs = part if runs is None else runs.unionByName(part)
+    return runs

@@ -276,3 +276,62 @@ EFA_BLOCK_DAILY_TOTALS_SQL = _period_sql(
     names=("sum_initial", "sum_volume"),
 )
 SLOT_TOTALS_SQL = _slot_sql() + "SELECT t AS slot, ini AS initial, v AS volume FROM s ORDER BY t"
+
+
+def _complete_slots(joined_slots: DataFrame) -> DataFrame:
+    totals = slot_totals(joined_slots)
+    return totals.where(F.col("initial").isNotNull() & F.col("volume").isNotNull()).withColumn(
+        "volume", F.col("volume").cast("double")
+    )
+
+
+def slot_forecast_volume_correlation(joined_slots: DataFrame) -> DataFrame:
+    """Per ISO week of the slot, Pearson correlation of forecast and volume.
+
+    NULL with fewer than two slots or when either side has zero variance.
+    """
+    slots = _complete_slots(joined_slots)
+    stats = slots.groupBy(P.iso_year("slot").alias("year"), P.iso_week("slot").alias("week")).agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.corr("initial", "volume").alias("_r"),
+        F.var_pop("initial").alias("_vx"),
+        F.var_pop("volume").alias("_vy"),
+    )
+    ok = (F.col("slots") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    return stats.select("year", "week", "slots", F.when(ok, F.col("_r")).alias("correlation"))
+
+
+def slot_volume_regression(joined_slots: DataFrame) -> DataFrame:
+    """Least-squares line volume = intercept + slope * initial over the slots."""
+    slots = _complete_slots(joined_slots)
+    stats = slots.agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.regr_slope("volume", "initial").alias("_slope"),
+        F.regr_intercept("volume", "initial").alias("_intercept"),
+        F.regr_r2("volume", "initial").alias("_r2"),
+        F.var_pop("initial").alias("_vx"),
+        F.var_pop("volume").alias("_vy"),
+    )
+    fit = (F.col("slots") >= 2) & (F.col("_vx") > 0)
+    return stats.select(
+        "slots",
+        F.when(fit, F.col("_slope")).alias("slope"),
+        F.when(fit, F.col("_intercept")).alias("intercept"),
+        F.when(fit & (F.col("_vy") > 0), F.col("_r2")).alias("r2"),
+    )
+_UNMATCHED_ORDERS_TEMPLATE = f"""
+WITH w AS (SELECT DISTINCT outTurnPublishingPeriodCommencingTime AS slot FROM ({{cleaned}}) WHERE slot IS NOT NULL),
+o AS (SELECT {DELIVERY_TIME_SQL.format(c='DeliveryStart')} AS slot, {DECIMAL_TEXT_SQL.format(c='ExecutedVolume')} AS vol
+      FROM ({ORDER_COPIES_SQL}))
+SELECT strftime(slot, '%Y-%m-%d') AS day, count(*) AS copies, CAST(sum(vol) AS DOUBLE) AS volume
+FROM o WHERE slot IS NULL OR slot NOT IN (SELECT slot FROM w) GROUP BY ALL
+"""
+
+
+def _unmatched_sql() -> str:
+    from .forecast import CLEANED_FORECAST_SQL
+
+    return _UNMATCHED_ORDERS_TEMPLATE.replace("{cleaned}", CLEANED_FORECAST_SQL)
+
+
+UNMATCHED_ORDERS_SQL = _unmatched_sql()

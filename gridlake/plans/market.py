@@ -164,3 +164,11 @@ def rolling_median_approx(spark: SparkSession, folder: str) -> DataFrame:
         output_columns=["approx_median_initial", "approx_median_volume"],
         relative_error=0.001,
     ).select("slot", "initial", "volume", "approx_median_initial", "approx_median_volume")
+
+
+def slot_forecast_volume_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return D.slot_forecast_volume_correlation(_slots(spark, folder))
+
+
+def slot_volume_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return D.slot_volume_regression(_slots(spark, folder))
