@@ -42,6 +42,8 @@ def read_feed(
             .option("inferSchema", "false")
             .option("quote", '"')
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .csv(path)
         )
     return reader.json(path)
@@ -49,7 +51,8 @@ def read_feed(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header: fields holding a comma, quote or
-    line break are quoted (quotes doubled) and NULL is an empty field."""
+    line break are quoted (quotes doubled) and NULL is an empty field.
+    Surrounding spaces are kept, since they are part of the raw values."""
     (
         df.write.mode("overwrite")
         .option("header", "true")
@@ -57,5 +60,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("quoteAll", "false")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )

@@ -30,7 +30,10 @@ __all__ = ["NOT_JSON", "NO_ENVELOPE", "NO_RECORDS", "check_documents", "checked_
 _TEXT_RECORDS = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS]))
 
 
-@F.pandas_udf("reason string, records string")
+_CHECKED = T.StructType([T.StructField("reason", T.StringType()), T.StructField("records", T.StringType())])
+
+
+@F.pandas_udf(_CHECKED)
 def check_documents(bodies: pd.Series) -> pd.DataFrame:
     """Arrow-batched check of document bodies; see ``document_json.check``."""
     return pd.DataFrame([document_json.check(b) for b in bodies], columns=["reason", "records"])
