@@ -32,6 +32,8 @@ from .forecast import FORECAST_COLUMNS, INITIAL, TIME
 BROADCAST_ROW_LIMIT = 2_000_000
 
 ORDER_COLUMNS = [f for f in RECORD_FIELDS if f != "EFA"]
+# The record fields the per-slot summaries read.
+SLOT_FIELDS = ["DeliveryStart", "ExecutedVolume"]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -51,7 +53,7 @@ def delivered_orders(wind: DataFrame, pages: DataFrame, *, orders: DataFrame | N
     the 23 record fields other than EFA.
     """
     if orders is None:
-        orders = record_copies(pages, with_page=False)
+        orders = record_copies(pages, with_page=False, fields=ORDER_COLUMNS)
     right = orders.select(*[q(c) for c in ORDER_COLUMNS]).withColumn("_delivery", P.delivery_time(q("DeliveryStart")))
     left = bounded_broadcast(wind.where(F.col(TIME).isNotNull()))
     joined = left.join(right, left[TIME] == right["_delivery"], "inner")
@@ -95,7 +97,7 @@ def joined_slot_totals(wind: DataFrame, pages: DataFrame, *, orders: DataFrame |
     same with each volume truncated toward zero; ``rows``: joined rows.
     """
     if orders is None:
-        orders = record_copies(pages, with_page=False)
+        orders = record_copies(pages, with_page=False, fields=SLOT_FIELDS)
     o = order_slot_totals(orders).where(F.col("slot").isNotNull())
     w = forecast_slot_totals(wind)
     return w.join(o, "slot", "inner").select(
@@ -171,7 +173,7 @@ def unmatched_orders(wind: DataFrame, pages: DataFrame) -> DataFrame:
     A copy is lost when its delivery time is unreadable (day NULL) or no
     forecast row has it as out-turn time.
     """
-    o = order_slot_totals(record_copies(pages, with_page=False))
+    o = order_slot_totals(record_copies(pages, with_page=False, fields=SLOT_FIELDS))
     slots = wind.where(F.col(TIME).isNotNull()).select(F.col(TIME).alias("slot")).distinct()
     lost = o.join(slots, "slot", "left_anti")
     return lost.groupBy(P.day_key("slot").alias("day")).agg(

@@ -26,6 +26,11 @@ from .orders import _pages
 TRAINING_CUTOFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 _CATEGORIES = ["MarketName", "BiddingLevelName", "SettlementCurrency"]
+# Record fields the model reads (ExecutedVolume only for the label).
+MODEL_FIELDS = [
+    "DeliveryStart", "DeliveryEnd", "OrderEntryTime", "ExecutedVolume",
+    "1P", "1V", "2V", "3V", "4V", *_CATEGORIES,
+]
 _NUMBERS = [
     "price1", "volume1", "abs_volume1", "points", "lead_hours", "hour", "efa", "weekday", "span_minutes",
     "slot_price", "price_gap", "signed_gap",
@@ -83,7 +88,7 @@ def execution_pipeline() -> Pipeline:
 
 def execution_probability_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each order delivering from the cutoff on executes."""
-    features = order_features(current_orders(_pages(spark, folder)))
+    features = order_features(current_orders(_pages(spark, folder), fields=MODEL_FIELDS))
     cutoff = F.lit(TRAINING_CUTOFF.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     train = features.where(F.col("delivery") < cutoff)
     score = features.where(F.col("delivery") >= cutoff)

@@ -26,6 +26,15 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ORDER_PAGES)
 
 
+# Record fields every delivered-order report reads.
+_BASE = ["DeliveryStart", "ExecutedVolume", "MemberName"]
+
+
+def _current(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
+    """Current orders with only the base fields and ``extra`` read."""
+    return current_orders(_pages(spark, folder), fields=[*_BASE, *extra])
+
+
 def _delivered(orders: DataFrame) -> DataFrame:
     """Orders with a readable delivery time, plus parsed volume and keys."""
     return (
@@ -55,7 +64,7 @@ def linear_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, executed orders and signed volume per member and delivery day."""
-    orders = _delivered(current_orders(_pages(spark, folder)))
+    orders = _delivered(_current(spark, folder))
     return orders.groupBy("member", "day").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("volume").alias("executed"),
@@ -65,7 +74,7 @@ def member_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_rolling_volume_median(spark: SparkSession, folder: str) -> DataFrame:
     """Per member and delivery slot: volume and its trailing six-hour median."""
-    orders = _delivered(current_orders(_pages(spark, folder)))
+    orders = _delivered(_current(spark, folder))
     slots = orders.groupBy("member", F.col("delivery").alias("slot")).agg(_double_sum("volume").alias("volume"))
     return rolling_median(
         slots, "slot", ["volume"], timedelta(hours=6), output_columns=["median_6h"], partition_by=["member"]
@@ -74,7 +83,7 @@ def member_rolling_volume_median(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_slots_by_orders(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` delivery slots with the most orders, ties to the earlier slot."""
-    orders = _delivered(current_orders(_pages(spark, folder)))
+    orders = _delivered(_current(spark, folder))
     slots = orders.groupBy(F.col("delivery").alias("slot")).agg(
         F.count(F.lit(1)).alias("orders"), _double_sum("volume").alias("volume")
     )
@@ -86,7 +95,7 @@ def top_slots_by_orders(spark: SparkSession, folder: str, k: int = 10) -> DataFr
 
 def weekly_top_members(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Per ISO year and week, the ``k`` members with the largest traded volume."""
-    orders = _delivered(current_orders(_pages(spark, folder))).where(F.col("volume").isNotNull())
+    orders = _delivered(_current(spark, folder)).where(F.col("volume").isNotNull())
     traded = orders.groupBy(
         P.iso_year("delivery").alias("year"), P.iso_week("delivery").alias("week"), "member"
     ).agg(_double_sum(F.abs("volume")).alias("traded"))
@@ -100,7 +109,7 @@ def weekly_top_members(spark: SparkSession, folder: str, k: int = 5) -> DataFram
 
 def order_curve_points(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order and bid-curve point n (1-4) with both price and volume."""
-    orders = current_orders(_pages(spark, folder))
+    orders = current_orders(_pages(spark, folder), fields=[f"{n}{k}" for n in range(1, 5) for k in "PV"])
     points = F.array(
         *[
             F.struct(
@@ -120,7 +129,7 @@ def order_curve_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def currency_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and signed volume per settlement currency and delivery day."""
-    orders = _delivered(current_orders(_pages(spark, folder)))
+    orders = _delivered(_current(spark, folder, "SettlementCurrency"))
     return orders.groupBy(F.upper(F.trim(q("SettlementCurrency"))).alias("currency"), "day").agg(
         F.count(F.lit(1)).alias("orders"), _double_sum("volume").alias("volume")
     )
@@ -128,7 +137,7 @@ def currency_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_daily_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's share of the day's traded (absolute) volume."""
-    orders = _delivered(current_orders(_pages(spark, folder))).where(F.col("volume").isNotNull())
+    orders = _delivered(_current(spark, folder)).where(F.col("volume").isNotNull())
     traded = orders.groupBy("day", "member").agg(F.sum(F.abs("volume")).alias("traded")).where(F.col("traded") > 0)
     day_total = F.sum("traded").over(Window.partitionBy("day"))
     return traded.select(
@@ -141,7 +150,7 @@ def member_daily_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def efa_week_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Signed volume per ISO week, one column per EFA block of delivery."""
-    orders = _delivered(current_orders(_pages(spark, folder))).withColumn("efa", P.efa_block("delivery"))
+    orders = _delivered(_current(spark, folder)).withColumn("efa", P.efa_block("delivery"))
     pivoted = (
         orders.groupBy(P.iso_year("delivery").alias("year"), P.iso_week("delivery").alias("week"))
         .pivot("efa", list(range(1, 7)))
@@ -152,7 +161,7 @@ def efa_week_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and volume rolled up from ISO year to week to day, plus a total."""
-    orders = _delivered(current_orders(_pages(spark, folder))).withColumns(
+    orders = _delivered(_current(spark, folder)).withColumns(
         {"year": P.iso_year("delivery"), "week": P.iso_week("delivery")}
     )
     rolled = orders.rollup("year", "week", "day").agg(
@@ -167,7 +176,7 @@ def volume_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery hour: first-point price spread over executed orders."""
     orders = (
-        _delivered(current_orders(_pages(spark, folder)))
+        _delivered(_current(spark, folder, "1P"))
         .withColumn("price", P.decimal_text(q("1P")))
         .where(F.col("volume").isNotNull() & (F.col("volume") != 0) & F.col("price").isNotNull())
     )
@@ -186,7 +195,7 @@ def late_orders_report(spark: SparkSession, folder: str) -> DataFrame:
     One aggregation per _id finds both the current copy and the earliest
     fetch, so the copies are shuffled once.
     """
-    copies = record_copies(_pages(spark, folder))
+    copies = record_copies(_pages(spark, folder), fields=["_id", "DeliveryStart", "DeliveryEnd", "OrderEntryTime"])
     version = F.struct("fetched_at", "page_id", "pos")
     fields = F.struct(*[q(f) for f in ("DeliveryStart", "DeliveryEnd", "OrderEntryTime")])
     per_order = copies.groupBy("_id").agg(
@@ -211,7 +220,7 @@ def daily_volume_quantiles_approx(spark: SparkSession, folder: str, accuracy: in
     Each percentile is a value of the day whose rank is within n/accuracy of
     the exact rank; the sketch per day has bounded size.
     """
-    orders = _delivered(current_orders(_pages(spark, folder))).where(F.col("volume").isNotNull())
+    orders = _delivered(_current(spark, folder)).where(F.col("volume").isNotNull())
     size = F.abs(F.col("volume")).cast("double")
     q3 = F.percentile_approx(size, [0.5, 0.9, 0.99], accuracy)
     return orders.groupBy("day").agg(F.count(F.lit(1)).alias("n"), q3.alias("_q")).select(
@@ -222,8 +231,8 @@ def daily_volume_quantiles_approx(spark: SparkSession, folder: str, accuracy: in
 # -- every record copy --------------------------------------------------------
 
 
-def _copies(spark: SparkSession, folder: str) -> DataFrame:
-    return record_copies(_pages(spark, folder), with_page=False)
+def _copies(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
+    return record_copies(_pages(spark, folder), with_page=False, fields=[*_BASE, *extra])
 
 
 def daily_distinct_members_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +243,7 @@ def daily_distinct_members_approx(spark: SparkSession, folder: str) -> DataFrame
 
 def weekly_distinct_orders_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per ISO delivery week, an estimate of the distinct order references."""
-    copies = _delivered(_copies(spark, folder)).where(q("OrderID").isNotNull())
+    copies = _delivered(_copies(spark, folder, "OrderID")).where(q("OrderID").isNotNull())
     return copies.groupBy(P.iso_year("delivery").alias("year"), P.iso_week("delivery").alias("week")).agg(
         F.approx_count_distinct(q("OrderID"), rsd=0.01).alias("orders_approx")
     )

@@ -39,18 +39,21 @@ def record_columns(prefix: str | None = None) -> list[Column]:
     return [F.col(f"{prefix}.`{f}`").alias(f) for f in RECORD_FIELDS]
 
 
-def record_copies(pages: DataFrame, *, with_page: bool = True) -> DataFrame:
+def record_copies(pages: DataFrame, *, with_page: bool = True, fields: list[str] | None = None) -> DataFrame:
     """One row per record copy of every page that has a result.
 
     Failed pages (result NULL) and empty or NULL record lists add nothing.
-    With ``with_page`` the copy keeps ``page_id``, ``fetched_at`` and its
+    ``fields`` names the record fields to keep (all 24 by default); only
+    those are read from storage, since each is taken from the page as its
+    own array and the arrays are zipped before exploding. With
+    ``with_page`` the copy keeps ``page_id``, ``fetched_at`` and its
     position ``pos`` in the page, which order versions of the same record.
     """
+    fields = list(fields or RECORD_FIELDS)
     keep = [F.col("page_id"), F.col("fetched_at")] if with_page else []
-    exploded = pages.where(F.col("result").isNotNull()).select(
-        *keep, F.posexplode("result.records").alias("pos", "rec")
-    )
-    cols = record_columns("rec")
+    zipped = F.arrays_zip(*[F.col(f"result.records.`{f}`").alias(f) for f in fields])
+    exploded = pages.select(*keep, F.posexplode(zipped).alias("pos", "rec"))
+    cols = [F.col(f"rec.`{f}`").alias(f) for f in fields]
     if with_page:
         cols = cols + [F.col("page_id"), F.col("fetched_at"), F.col("pos")]
     return exploded.select(*cols)
@@ -67,21 +70,24 @@ def distinct_records(pages: DataFrame) -> DataFrame:
     return record_copies(pages, with_page=False).dropDuplicates()
 
 
-def current_orders(pages: DataFrame) -> DataFrame:
+def current_orders(pages: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """The current version of each order: the copy fetched last.
 
     Ties on ``fetched_at`` go to the larger ``page_id``, then to the later
     position in the page. The rank filter is applied per partition before
     the shuffle on ``_id`` (window group limit), so only one candidate per
-    _id and input partition crosses the network.
+    _id and input partition crosses the network. ``fields`` limits the
+    record fields read (``_id`` is always kept).
     """
     from pyspark.sql import Window
 
     w = Window.partitionBy("_id").orderBy(
         F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("pos").desc()
     )
+    if fields is not None and "_id" not in fields:
+        fields = ["_id", *fields]
     return (
-        record_copies(pages)
+        record_copies(pages, fields=fields)
         .withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
         .drop("_rank")

@@ -23,7 +23,7 @@ from ..operators.rolling import rolling_median
 from ..session import cut_lineage
 from ..sources.order_documents import checked_documents, document_records
 from ..sources.order_feed import RECORD_FIELDS, q, record_copies
-from ..plans.delivery import ORDER_COLUMNS, bounded_broadcast
+from ..plans.delivery import ORDER_COLUMNS, SLOT_FIELDS, bounded_broadcast
 from ..plans.forecast import FORECAST_COLUMNS, INITIAL, TIME
 
 
@@ -126,7 +126,7 @@ def read_upserted(spark: SparkSession, table: str) -> DataFrame:
 
 def delivered_stream(wind: DataFrame, pages: DataFrame) -> DataFrame:
     """Stream-static join: each record copy with the forecast rows of its slot."""
-    right = record_copies(pages, with_page=False).select(*[q(c) for c in ORDER_COLUMNS]).withColumn(
+    right = record_copies(pages, with_page=False, fields=ORDER_COLUMNS).withColumn(
         "_delivery", P.delivery_time(q("DeliveryStart"))
     )
     left = bounded_broadcast(wind.where(F.col(TIME).isNotNull()))
@@ -195,7 +195,7 @@ def stream_slot_totals(pages: DataFrame, sink: str, checkpoint: str, *, lateness
     ``lateness``) passes its end; records for slots already behind the
     watermark are dropped as too late.
     """
-    copies = record_copies(pages, with_page=False).withColumns(
+    copies = record_copies(pages, with_page=False, fields=SLOT_FIELDS).withColumns(
         {"_delivery": P.delivery_time(q("DeliveryStart")), "_volume": P.decimal_text(q("ExecutedVolume"))}
     ).where(F.col("_delivery").isNotNull())
     seconds = int(lateness.total_seconds())
