@@ -3,7 +3,8 @@
 ``build_tables`` returns the six tables as DataFrames; ``run_market_job``
 replaces them in a store. The cleaned forecast feeds five of the six tables,
 so it is checkpointed once to the shared folder and read from there; the
-per-slot join totals are shared by three.
+per-slot join totals (one row per slot) are likewise materialised once for
+the three tables built from them.
 
 Each ``*_job(spark, folder)`` function runs one table on the tables in
 ``folder`` and returns its rows.
@@ -28,7 +29,8 @@ TABLE_NAMES = ["wind_forecast", "linear_orders", "delivered_orders", "rolling_me
 def build_tables(spark: SparkSession, forecast_raw: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
     """The six output tables, with the cleaned forecast materialised once."""
     wind = cut_lineage(spark, clean_forecast(forecast_raw))
-    slots = D.joined_slot_totals(wind, pages)
+    # One row per joined slot, shared by three tables: computed once.
+    slots = cut_lineage(spark, D.joined_slot_totals(wind, pages))
     return {
         "wind_forecast": wind,
         "linear_orders": distinct_records(pages),

@@ -34,12 +34,14 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/gridlake/{purpose}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(spark: SparkSession, df):
-    """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
+def cut_lineage(spark: SparkSession, df, purpose: str = "stage"):
+    """Write ``df`` as a table in the shared folder and read it back.
 
-    The checkpoint is reliable (written to the shared folder), so the rest of
-    the job survives the loss of the executors that computed it.
+    The rest of the job then starts from stored files rather than lineage,
+    so it survives the loss of the executors that computed ``df``, and the
+    input is computed once (an RDD checkpoint would compute it twice unless
+    cached). The read-back table also carries exact size statistics.
     """
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/gridlake/rdd-checkpoints")
-    return df.checkpoint(eager=True)
+    path = run_folder(spark, f"stages/{purpose}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
