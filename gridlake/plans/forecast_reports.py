@@ -29,7 +29,7 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Raw forecast rows failing a check: one row per Column1 and reason.
 
-    Rows that share Column1 are copies, so each check is judged once per
+    Rows that share Column1 are copies, so each check is applied once per
     Column1 on any of its copies; 'duplicate' flags Column1 seen twice.
     """
     raw = _raw(spark, folder)

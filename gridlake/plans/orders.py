@@ -2,7 +2,7 @@
 
 Most reports read the *current* version of each order: the record copy
 fetched last (ties to the larger page, then the later position). Others read
-every record copy, or the pages themselves, to judge the feed's quality.
+every record copy, or the pages themselves, to assess the feed's quality.
 Each ``name(spark, folder)`` function runs one report over the feed in
 ``folder``.
 """
