@@ -8,11 +8,12 @@ inferred and then decides for every text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -87,26 +88,35 @@ def fit(docs: DataFrame, sampled_rows: int = SAMPLED_ROWS) -> tuple[float, dict[
     return fit_linear([np.array(r.as_py()) for r in table["features"]], posterior_labels(votes, start))
 
 
+def scorer(spark: SparkSession, model: tuple[float, dict[int, float]]) -> Callable[[Column], Column]:
+    """A column function that scores texts from 0 to 1. A null or empty text
+    has nothing to keep: its score is 0."""
+    sent = spark.sparkContext.broadcast(model)  # a few hundred weights
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        constant, weights = sent.value
+
+        def one(text: str | None) -> float:
+            if not text or text.isspace():
+                return 0.0
+            return float(sigmoid(constant + sum(weights.get(f, 0.0) for f in features(*measure(text)).tolist())))
+
+        return pd.Series([one(text) for text in texts], dtype=float)
+
+    return score
+
+
 def quality(docs: DataFrame, *, sampled_rows: int = SAMPLED_ROWS) -> DataFrame:
-    """Score every row of ``docs`` (doc_id, text; more columns are ignored).
+    """Score every row of ``docs`` (doc_id, text; more columns are ignored):
+    doc_id, score and kept, true from one half on."""
+    score = scorer(docs.sparkSession, fit(docs, sampled_rows))
+    return docs.select("doc_id", score("text").alias("score")).withColumn("kept", F.col("score") >= 0.5)
 
-    Returns doc_id, score from 0 to 1 and kept, true from one half on. A null
-    or empty text has nothing to keep: its score is 0.
-    """
-    model = docs.sparkSession.sparkContext.broadcast(fit(docs, sampled_rows))  # a few hundred weights
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        constant, weights = model.value
-        for batch in batches:
-            scores = []
-            for text in batch["text"]:
-                text = text.as_py()
-                total = constant + sum(weights.get(f, 0.0) for f in features(*measure(text)).tolist()) if text and not text.isspace() else -np.inf
-                scores.append(float(sigmoid(total)) if total > -np.inf else 0.0)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
-
-    scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
-    return scored.withColumn("kept", F.col("score") >= 0.5)
+def good_documents(docs: DataFrame, *, sampled_rows: int = SAMPLED_ROWS) -> DataFrame:
+    """The rows of ``docs`` that ``quality`` keeps, with all their columns."""
+    return docs.where(scorer(docs.sparkSession, fit(docs, sampled_rows))("text") >= 0.5)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
