@@ -88,8 +88,8 @@ def text_feature(text: str) -> int:
 
 
 def _windows(text: str) -> list[tuple[list[list[int]], list[int]]]:
-    """Training windows of a text: around each known secret, and around its
-    longest other token. Each has the features and tags of its tokens."""
+    """Training windows of a text: around each known secret, and in its
+    middle. Each has the features and tags of its tokens."""
     tokens = [m.span() for m in _TOKEN.finditer(text)]
     if not tokens:
         return []
@@ -100,7 +100,7 @@ def _windows(text: str) -> list[tuple[list[list[int]], list[int]]]:
         centres.append(first)
         for k in range(first, last):
             tags[k] = BEGIN if k == first else INSIDE
-    centres.append(max((k for k, tag in enumerate(tags) if tag == OUTSIDE), key=lambda k: tokens[k][1] - tokens[k][0], default=0))
+    centres.append(len(tokens) // 2)
     words, kind = [text[a:b] for a, b in tokens], text_feature(text)
     around = lambda k: [neighbour_feature(p, words[k + p]) for p in _PLACES if 0 <= k + p < len(words)]
     out = []

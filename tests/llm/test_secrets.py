@@ -33,7 +33,7 @@ def test_tagger_finds_secrets_that_no_rule_describes(spark):
     words = lambda n: " ".join(rng.choice(["the", "house", "stands", "by", "Rivers", "and", "1999", "hills."]) for _ in range(n))
     code = lambda n: "".join(rng.choices(HEX, k=n))
     texts = [f"{words(20)} {rng.choice(['token = ', 'secret: ', ''])}{code(40)} {words(30)}" for _ in range(60)] + [words(60) for _ in range(60)]
-    texts += [None, "", " ", f"{words(9)} key {code(31)} {words(9)}", words(9), words(9), words(40_000)]
+    texts += [None, "", " ", f"{words(3)} key {code(31)} {words(30)}", words(9), words(9), words(40_000)]
     docs = spark.createDataFrame([(k, t, "") for k, t in enumerate(texts)], "doc_id long, text string, spans string").repartition(3)
     rows = {r.doc_id: r for r in secrets.secrets(docs).collect()}
     assert len(rows) == len(texts)
