@@ -8,9 +8,9 @@ coordinate and value. Similar texts collide in most coordinates, so:
 * of a text's remaining values only the rarest are posted, as many as are
   needed for texts that collide often enough to meet in at least one list;
   the long lists are skipped;
-* each list compares its texts with its first one only. Two texts that are
-  both unlike the first are compared when the runs they share with it and
-  with others in the list leave room for a link.
+* each list compares its texts only with its most typical one, whose values
+  are the most frequent. Of two others, one of which is unlike that one, the
+  shared runs leave room for a link or not; if they do, the two are compared.
 
 Every link is confirmed on the full sets. No step pairs all texts of a list.
 """
@@ -93,7 +93,8 @@ def run_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def posting_lists(signatures: DataFrame, least: int) -> DataFrame:
-    """The lists in which texts with ``least`` collisions or more meet: value, doc_id."""
+    """The lists in which texts with ``least`` collisions or more meet: value,
+    doc_id and how typical the text is, the summed frequency of its values."""
     posted = signatures.select("doc_id", F.explode("signature").alias("value"))
     shared = posted.groupBy("value").count().where("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value")))
@@ -102,8 +103,9 @@ def posting_lists(signatures: DataFrame, least: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(by_rarity.alias("values"))
         .where(F.size("values") >= least)
-        .select("doc_id", F.explode(F.slice("values", 1, F.size("values") - least + 1)).alias("rare"))
-        .select("rare.value", "doc_id")
+        .withColumn("typical", F.aggregate("values", F.lit(0).cast("long"), lambda total, v: total + v["count"]))
+        .select("doc_id", "typical", F.explode(F.slice("values", 1, F.size("values") - least + 1)).alias("rare"))
+        .select("rare.value", "doc_id", "typical")
     )
 
 
@@ -122,11 +124,11 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def pairs_left(compared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of texts compared with the same first text that may still
-    be linked across components.
+    """Pairs (a, b) of texts compared with the same typical text that may
+    still be linked across components.
 
-    A text shares with others of its list at most what it shares with the
-    first text plus those of its other runs that occur again in the list.
+    Two texts share at most what the lesser of them shares with the typical
+    text, and of their other runs those that occur again in the list.
     """
     rest = compared.select("a", "b", F.explode("rest").alias("run"))
     again = rest.groupBy("a", "run").count().where("count > 1").select("a", "run")
@@ -135,14 +137,15 @@ def pairs_left(compared: DataFrame, components: DataFrame, percent: int) -> Data
     room = (
         compared.drop("rest").join(more, ["a", "b"], "left").join(named("a"), "a", "left").join(named("b"), "b", "left")
         .select(
-            "a", "b", F.col("size_b").alias("size"), (F.col("both") + F.coalesce("more", F.lit(0))).alias("room"),
+            "a", "b", F.col("size_b").alias("size"), "both", F.coalesce("more", F.lit(0)).alias("more"),
             F.coalesce("component_b", "b").alias("component"),
             (F.coalesce("component_b", "b") != F.coalesce("component_a", "a")).alias("outside"),
         )
-        .where(100 * F.col("room") >= percent * F.col("size"))
+        .where(100 * (F.col("both") + F.col("more")) >= percent * F.col("size"))
     )
     x, y = room.where("outside").alias("x"), room.alias("y")
-    may_link = _linked(F.least("x.room", "y.room"), F.col("x.size"), F.col("y.size"), percent)
+    most = F.least("x.both", "y.both") + F.least("x.more", "y.more")
+    may_link = _linked(most, F.col("x.size"), F.col("y.size"), percent)
     return (
         x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.component") != F.col("y.component")) & may_link)
         .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b"))
@@ -166,10 +169,12 @@ def near_copies(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFr
         classes = stages.keep(found.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("class_id")))
         ones = classes.select(F.col("class_id").alias("doc_id"))
         lists = stages.store(posting_lists(found.join(ones, "doc_id", "left_semi").dropDuplicates(["doc_id"]), least_matches(percent / 100)))
-        firsts = lists.groupBy("value").agg(F.min("doc_id").alias("a"))
+        firsts = lists.groupBy("value").agg(F.min(F.struct(-F.col("typical"), F.col("doc_id"))).alias("first"))
+        firsts = firsts.select("value", F.col("first.doc_id").alias("a"))
         pairs = stages.store(lists.join(firsts, "value").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct())
         listed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = stages.store(run_sets(docs.join(listed, "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]))
+        # Merging moves the texts once, whatever the number of texts listed.
+        sets = stages.store(run_sets(docs.join(listed.hint("merge"), "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]))
 
         compared = stages.store(compare(pairs, sets))
         links = compared.where(_linked(F.col("both"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
