@@ -153,7 +153,7 @@ class PieceEncoder:
     32-bit integers. At most ``remembered`` pieces are kept.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], remembered: int = 400_000, at_once: int = 1 << 19):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], remembered: int = 250_000, at_once: int = 1 << 19):
         self._encode_pieces = encode_pieces
         self._remembered = remembered
         self._at_once = at_once
