@@ -22,7 +22,7 @@ EXACT_DECIMAL = "decimal(38,12)"
 # A delivery time: ISO date and time, a space allowed for the 'T', and an
 # optional trailing 'Z' for UTC.
 _DELIVERY_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})Z?$"
-_ENTRY_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}\.\d{3})Z?$"
+_ENTRY_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}\.\d{3})$"
 # A plain decimal number, optionally signed, optionally with an exponent.
 _NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 

@@ -26,25 +26,11 @@ from ..operators.rolling import rolling_median
 from ..sources.order_feed import RECORD_FIELDS, q, record_copies
 from .forecast import FORECAST_COLUMNS, INITIAL, TIME
 
-# Largest forecast, in rows, that the row-level join will broadcast. The
-# forecast grows with the covered time span only (48 slots a day), so a
-# realistic feed stays far below it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 ORDER_COLUMNS = [f for f in RECORD_FIELDS if f != "EFA"]
 # The record fields the per-slot summaries read.
 SLOT_FIELDS = ["DeliveryStart", "ExecutedVolume"]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    Counting is an action, so pass a DataFrame that is cheap to recount
-    (persisted, checkpointed or small at the source).
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def delivered_orders(wind: DataFrame, pages: DataFrame, *, orders: DataFrame | None = None) -> DataFrame:
     """The ``delivered_orders`` table: each W row with each matching copy.
 
@@ -55,7 +41,7 @@ def delivered_orders(wind: DataFrame, pages: DataFrame, *, orders: DataFrame | N
     if orders is None:
         orders = record_copies(pages, with_page=False, fields=ORDER_COLUMNS)
     right = orders.select(*[q(c) for c in ORDER_COLUMNS]).withColumn("_delivery", P.delivery_time(q("DeliveryStart")))
-    left = bounded_broadcast(wind.where(F.col(TIME).isNotNull()))
+    left = wind.where(F.col(TIME).isNotNull())
     joined = left.join(right, left[TIME] == right["_delivery"], "inner")
     return joined.select(*[F.col(c) for c in FORECAST_COLUMNS], *[q(c) for c in ORDER_COLUMNS])
 
@@ -104,7 +90,7 @@ def joined_slot_totals(wind: DataFrame, pages: DataFrame, *, orders: DataFrame |
         "slot",
         (F.col("init") * F.col("copies")).alias("initial"),
         F.col("init").alias("initial_once"),
-        (F.col("vol") * F.col("n_w").cast("decimal(20,0)")).alias("volume"),
+        (F.col("vol").cast("decimal(27,12)") * F.col("n_w").cast("decimal(10,0)")).alias("volume"),
         (F.col("vol_trunc") * F.col("n_w")).alias("volume_trunc"),
         (F.col("copies") * F.col("n_w")).alias("rows"),
     )

@@ -6,12 +6,13 @@ Each ``name(spark, folder)`` function runs one report on the feed in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import parsing as P
 from ..operators.interpolate import null_runs
 from ..session import use_utc
+from ..sources.store import FolderStore
 from ..sources.tables import FORECAST_FEED, read_table
 from .forecast import (
     COLUMN1, EFA, FUEL, INITIAL, LATEST, LATEST_PUBLISHED, SETTLEMENT_PERIOD, TIME,
@@ -27,7 +28,8 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw forecast rows failing a check: one row per Column1 and reason.
+    """Raw forecast rows failing a check: one row per Column1 and reason,
+    written to the quarantine table and returned from there.
 
     Rows that share Column1 are copies, so each check is applied once per
     Column1 on any of its copies; 'duplicate' flags Column1 seen twice.
@@ -52,11 +54,13 @@ def forecast_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         "duplicate": F.col("_copies") > 1,
     }
     reasons = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()])
-    return per_row.select(COLUMN1, F.explode(reasons).alias("reason")).where(F.col("reason").isNotNull())
+    failed = per_row.select(COLUMN1, F.explode(reasons).alias("reason")).where(F.col("reason").isNotNull())
+    return FolderStore.of_input(spark, folder).replace("forecast_quarantine", failed)
 
 
 def forecast_slot_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per parsed slot: the line published last (then larger Column1).
+    """Merge the lines into the stored table of slots and return it: per
+    parsed slot the line published last (then larger Column1).
 
     The rank filter keeps one candidate per slot and partition before the
     shuffle, so re-published and repeated lines never pile up.
@@ -69,12 +73,9 @@ def forecast_slot_upsert(spark: SparkSession, folder: str) -> DataFrame:
         P.digits_only(LATEST).alias("latest_forecast"),
         row_order()[0].alias("_c1"),
     ).where(F.col("slot").isNotNull())
-    w = Window.partitionBy("slot").orderBy(F.col("published").desc_nulls_last(), F.col("_c1").desc())
-    return (
-        rows.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .select("slot", COLUMN1, "published", "latest_forecast")
-    )
+    latest_first = [F.col("published").desc_nulls_last(), F.col("_c1").desc()]
+    merged = FolderStore.of_input(spark, folder).merge("forecast_slots", rows, "slot", latest_first)
+    return merged.select("slot", COLUMN1, "published", "latest_forecast")
 
 
 def forecast_gap_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,20 +56,25 @@ def _inputs(spark: SparkSession, folder: str):
     return read_table(spark, folder, FORECAST_FEED), read_table(spark, folder, ORDER_PAGES)
 
 
+def _stored(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
+    """Replace the folder's table ``name`` and return the stored rows."""
+    return FolderStore.of_input(spark, folder).replace(name, df)
+
+
 def market_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job on ``folder``'s feeds into the shared table store."""
     forecast_raw, pages = _inputs(spark, folder)
-    return run_market_job(spark, forecast_raw, pages, FolderStore.shared(spark, "market_job"))
+    return run_market_job(spark, forecast_raw, pages, FolderStore.of_input(spark, folder))
 
 
 def wind_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     forecast_raw, _ = _inputs(spark, folder)
-    return clean_forecast(forecast_raw)
+    return _stored(spark, folder, "wind_forecast", clean_forecast(forecast_raw))
 
 
 def linear_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     _, pages = _inputs(spark, folder)
-    return distinct_records(pages)
+    return _stored(spark, folder, "linear_orders", distinct_records(pages))
 
 
 def _wind(spark: SparkSession, forecast_raw: DataFrame) -> DataFrame:
@@ -78,7 +83,7 @@ def _wind(spark: SparkSession, forecast_raw: DataFrame) -> DataFrame:
 
 def delivered_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     forecast_raw, pages = _inputs(spark, folder)
-    return D.delivered_orders(_wind(spark, forecast_raw), pages)
+    return _stored(spark, folder, "delivered_orders", D.delivered_orders(_wind(spark, forecast_raw), pages))
 
 
 def delivered_orders_dedupe_first(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +98,7 @@ def _slots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_median_job(spark: SparkSession, folder: str) -> DataFrame:
-    return D.rolling_median_table(_slots(spark, folder))
+    return _stored(spark, folder, "rolling_median", D.rolling_median_table(_slots(spark, folder)))
 
 
 def rolling_median_forecast_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +110,7 @@ def rolling_median_24h(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_agg_job(spark: SparkSession, folder: str) -> DataFrame:
-    return D.daily_totals(_slots(spark, folder))
+    return _stored(spark, folder, "daily_agg", D.daily_totals(_slots(spark, folder)))
 
 
 def daily_agg_forecast_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +118,7 @@ def daily_agg_forecast_once(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_agg_job(spark: SparkSession, folder: str) -> DataFrame:
-    return D.weekly_totals(_slots(spark, folder))
+    return _stored(spark, folder, "weekly_agg", D.weekly_totals(_slots(spark, folder)))
 
 
 def weekly_agg_forecast_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +145,7 @@ def unmatched_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_keep_sign_and_point(spark: SparkSession, folder: str) -> DataFrame:
     forecast_raw, _ = _inputs(spark, folder)
-    return clean_forecast(forecast_raw, keep_sign_and_point=True)
+    return _stored(spark, folder, "wind_forecast", clean_forecast(forecast_raw, keep_sign_and_point=True))
 
 
 def forecast_efa_only_missing(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ..functions import parsing as P
 from ..operators.rolling import rolling_median
 from ..session import use_utc
-from ..sources.order_feed import RECORD_FIELDS, current_orders, distinct_records, q, record_copies
+from ..sources.order_feed import RECORD_FIELDS, current_orders, fingerprint, q, record_copies
+from ..sources.store import FolderStore
 from ..sources.tables import ORDER_PAGES, read_table
 
 
@@ -58,8 +59,11 @@ def _double_sum(c: str | Column) -> Column:
 
 
 def linear_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per _id: its 24 fields and the winning page."""
-    return current_orders(_pages(spark, folder)).select(*[q(f) for f in RECORD_FIELDS], "page_id", "fetched_at")
+    """Merge the pages into the stored table of current orders and return it:
+    one row per _id with its 24 fields and the winning page."""
+    latest_first = [F.col(c).desc() for c in ("fetched_at", "page_id", "pos")]
+    merged = FolderStore.of_input(spark, folder).merge("current_orders", current_orders(_pages(spark, folder)), "_id", latest_first)
+    return merged.select(*[q(f) for f in RECORD_FIELDS], "page_id", "fetched_at")
 
 
 def member_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +262,8 @@ def top_members_approx(spark: SparkSession, folder: str, report_share: float = 0
     """
     copies = _copies(spark, folder).select(P.member_key(q("MemberName")).alias("member"))
     counts = copies.groupBy("member").agg(F.count(F.lit(1)).alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    total = copies.count()
+    share = F.col("n") / F.lit(total)
     return counts.select("member", share.cast("double").alias("share_approx")).where(
         F.col("share_approx") >= report_share
     )
@@ -285,7 +290,7 @@ def page_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
     copies = pages.select(requested.alias("requested_member"), F.explode("result.records").alias("rec")).select(
         "requested_member", *[F.col(f"rec.`{f}`").alias(f) for f in RECORD_FIELDS]
     )
-    per_record = copies.groupBy("requested_member", *[q(f) for f in RECORD_FIELDS]).agg(F.count(F.lit(1)).alias("n"))
+    per_record = copies.groupBy("requested_member", "_id", fingerprint().alias("version_key")).agg(F.count(F.lit(1)).alias("n"))
     per_id = per_record.groupBy("requested_member", "_id").agg(
         F.count(F.lit(1)).alias("versions"), F.sum("n").alias("n")
     )
@@ -310,7 +315,7 @@ def page_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
 def page_fetch_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per fetch day: pages, failed and empty pages, record copies, distinct ids."""
     pages = _pages(spark, folder).withColumn("day", P.day_key("fetched_at"))
-    n_records = F.coalesce(F.size("result.records"), F.lit(0))
+    n_records = F.coalesce(F.size("result.records._id"), F.lit(0))
     n_records = F.when(n_records < 0, 0).otherwise(n_records)
     per_day = pages.groupBy("day").agg(
         F.count(F.lit(1)).alias("pages"),
@@ -333,11 +338,19 @@ def order_versions_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every order with its validity interval.
 
     A version is a distinct set of the 24 fields under one _id, first seen in
-    the earliest page holding it (ties: smaller page, earlier position).
+    the earliest page holding it (ties: smaller page, earlier position). The
+    pages' versions are merged into the stored ones; a new version closes the
+    one before it.
     """
-    copies = record_copies(_pages(spark, folder))
-    first = F.min(F.struct("fetched_at", "page_id", "pos")).alias("first")
-    versions = copies.groupBy(*[q(f) for f in RECORD_FIELDS]).agg(first)
+    store = FolderStore.of_input(spark, folder)
+    seen = record_copies(_pages(spark, folder)).select(
+        "_id", fingerprint().alias("version_key"), q("ExecutedVolume"), q("TradeID"), F.struct("fetched_at", "page_id", "pos").alias("first")
+    )
+    stored = store.read("order_versions")
+    seen = seen if stored is None else seen.unionByName(stored)
+    versions = store.replace("order_versions", seen.groupBy("_id", "version_key").agg(
+        F.any_value("ExecutedVolume").alias("ExecutedVolume"), F.any_value("TradeID").alias("TradeID"), F.min("first").alias("first")
+    ))
     w = Window.partitionBy("_id").orderBy("first")
     nxt = F.lead("first.fetched_at").over(w)
     return versions.select(
@@ -352,8 +365,10 @@ def order_versions_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct records that fail a check, one row per _id and reason."""
-    records = distinct_records(_pages(spark, folder))
+    """Records that fail a check, one row per _id and reason, written to the
+    quarantine table and returned from there."""
+    checked = ["_id", "DeliveryStart", "ExecutedVolume", "SettlementCurrency", "MemberName", "EFA", "OrderEntryTime"]
+    records = record_copies(_pages(spark, folder), with_page=False, fields=checked)
     delivery = P.delivery_time(q("DeliveryStart"))
     volume_text = q("ExecutedVolume")
     member = q("MemberName")
@@ -370,7 +385,7 @@ def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     }
     reasons = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()])
     failed = records.select("_id", F.explode(reasons).alias("reason")).where(F.col("reason").isNotNull())
-    return failed.distinct()
+    return FolderStore.of_input(spark, folder).replace("order_quarantine", failed.distinct())
 
 
 # Reference SQL (DuckDB dialect) for the reports whose result SQL can state;

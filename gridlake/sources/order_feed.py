@@ -59,6 +59,12 @@ def record_copies(pages: DataFrame, *, with_page: bool = True, fields: list[str]
     return exploded.select(*cols)
 
 
+def fingerprint() -> Column:
+    """A SHA-256 over all 24 fields: equal for copies, different for versions.
+    Grouping and state then hold no long texts."""
+    return F.sha2(F.to_json(F.struct(*record_columns()), {"ignoreNullFields": "false"}), 256)
+
+
 def distinct_records(pages: DataFrame) -> DataFrame:
     """Distinct records over all 24 raw fields; NULLs compare equal.
 

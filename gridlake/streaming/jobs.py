@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from ..plans.forecast import clean_forecast
 from ..session import cut_lineage, run_folder, use_utc
+from ..sources.store import FolderStore
 from ..sources.tables import FORECAST_FEED, ORDER_FILES, ORDER_PAGES, read_table
 from . import orders as S
 
 
 def _pages_stream(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return S.file_stream(spark, folder, name_glob=f"{ORDER_PAGES}.parquet")
+    return S.table_stream(spark, folder, ORDER_PAGES)
 
 
 def _wind(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,19 +72,19 @@ def stream_slot_totals_watermark(spark: SparkSession, folder: str, lateness: tim
     root = run_folder(spark, "streams/slot_totals")
     pages = _pages_stream(spark, folder)
     S.run_until_done(S.stream_slot_totals(pages, f"{root}/sink", f"{root}/checkpoint", lateness=lateness))
-    return spark.read.parquet(f"{root}/sink")
+    return S.read_latest(spark, f"{root}/sink", "slot")
 
 
 def stream_rolling_median(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "streams/rolling_median")
     pages = _pages_stream(spark, folder)
     S.run_until_done(S.stream_rolling_median(_wind(spark, folder), pages, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table/medians")
+    return FolderStore(spark, f"{root}/table").read("medians")
 
 
 def order_files_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "streams/order_files")
-    files = S.file_stream(spark, folder, name_glob=f"{ORDER_FILES}.parquet")
+    files = S.table_stream(spark, folder, ORDER_FILES)
     S.run_until_done(S.ingest_documents(files, f"{root}/records", f"{root}/quarantine", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/records").drop("batch_id")

@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,32 +21,48 @@ from ..functions import parsing as P
 from ..operators.rolling import rolling_median
 from ..session import cut_lineage
 from ..sources.order_documents import checked_documents, document_records
-from ..sources.order_feed import RECORD_FIELDS, q, record_copies
-from ..plans.delivery import ORDER_COLUMNS, SLOT_FIELDS, bounded_broadcast
+from ..sources.order_feed import RECORD_FIELDS, fingerprint, q, record_copies
+from ..sources.store import FolderStore
+from ..sources.tables import read_table
+from ..plans.delivery import ORDER_COLUMNS, SLOT_FIELDS
 from ..plans.forecast import FORECAST_COLUMNS, INITIAL, TIME
 
 
 def file_stream(
-    spark: SparkSession, folder: str, *, name_glob: str = "*", files_per_batch: int = 1, schema=None
+    spark: SparkSession, path: str, *, name_glob: str = "*", files_per_batch: int | None = None, schema=None
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``name_glob``,
-    oldest first, ``files_per_batch`` files per micro-batch."""
+    """Stream the Parquet files under ``path`` whose names match ``name_glob``,
+    oldest first. ``files_per_batch`` limits a micro-batch; by default it
+    takes all files there are, spread over all tasks."""
     if schema is None:
-        schema = spark.read.option("pathGlobFilter", name_glob).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", name_glob)
-        .option("maxFilesPerTrigger", str(files_per_batch))
-        .parquet(folder)
-    )
+        schema = spark.read.option("pathGlobFilter", name_glob).parquet(path).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(path)
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a table of ``folder``, be it one file or a folder of files."""
+    schema = read_table(spark, folder, name).schema
+    pattern = f"{folder.rstrip('/')}/{{{name}}}.parquet"  # a pattern, as a stream takes no plain path of a file
+    return file_stream(spark, pattern, files_per_batch=files_per_batch, schema=schema)
+
 
+def _append_batch(path: str):
+    """A foreachBatch writer with a folder per batch: a batch that is run
+    again replaces its own rows and no others."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+
+def read_latest(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Per ``key`` the row of the latest batch that wrote it."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.col("batch_id").desc()))
+    return spark.read.parquet(path).withColumn("_rank", rank).where("_rank = 1").drop("_rank", "batch_id")
 
 
 def run_until_done(query: StreamingQuery) -> StreamingQuery:
@@ -74,10 +89,10 @@ def _start(df: DataFrame, checkpoint: str, *, mode: str = "append", sink: str |
 def distinct_record_stream(pages: DataFrame) -> DataFrame:
     """Records of streamed pages, each distinct set of 24 fields once.
 
-    The seen records are kept in the checkpointed state store, so a record
-    repeated in any later batch is dropped.
+    A digest of each record seen is kept in the checkpointed state store, so
+    a record repeated in any later batch is dropped.
     """
-    return record_copies(pages, with_page=False).dropDuplicates(RECORD_FIELDS)
+    return record_copies(pages, with_page=False).withColumn("_seen", fingerprint()).dropDuplicates(["_seen"]).drop("_seen")
 
 
 def ingest_orders(pages: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
@@ -85,53 +100,43 @@ def ingest_orders(pages: DataFrame, sink: str, checkpoint: str) -> StreamingQuer
     return _start(distinct_record_stream(pages), checkpoint, sink=sink, name=None)
 
 
-def upsert_orders(pages: DataFrame, table: str, checkpoint: str, *, buckets: int = 64) -> StreamingQuery:
-    """Merge each batch into a table keyed by _id; the latest fetch wins.
+def upsert_orders(pages: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Add each batch's latest copy of every order to ``table``.
 
-    The table is partitioned into ``buckets`` by a hash of _id, and a batch
-    rewrites only the buckets its records fall in. Merging keeps, per _id,
-    the copy with the largest (fetched_at, page_id, position), so the result
-    does not depend on batch order, and a replayed batch changes nothing.
+    A batch writes only its own rows; ``read_upserted`` picks the current row
+    per _id. So the cost of a batch doesn't grow with the table, and a batch
+    that fails or runs twice loses and doubles nothing.
     """
-    spark = pages.sparkSession
-    copies = record_copies(pages).withColumn("_bucket", F.pmod(F.xxhash64("_id"), F.lit(buckets)))
-    rank = Window.partitionBy("_id").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("pos").desc())
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        best = batch.withColumn("_r", F.row_number().over(rank)).where("_r = 1").drop("_r")
-        stored = _existing(spark, table)
-        if stored is not None:
-            touched = best.select("_bucket").distinct()
-            current = stored.join(touched, "_bucket", "left_semi").select(*best.columns)
-            best = best.unionByName(current)
-            best = best.withColumn("_r", F.row_number().over(rank)).where("_r = 1").drop("_r")
-        # Materialise before writing: the write replaces folders this plan reads.
-        merged = cut_lineage(spark, best)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(table)
-        )
-
-    return _start(copies, checkpoint, batch=merge)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _append_batch(table)(_latest_copies(batch), batch_id)
+
+    return _start(record_copies(pages), checkpoint, batch=write)
+
+
+def _latest_copies(copies: DataFrame) -> DataFrame:
+    latest = Window.partitionBy("_id").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("pos").desc())
+    return copies.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r")
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*[q(f) for f in RECORD_FIELDS], "page_id", "fetched_at")
+    """One row per _id: the copy fetched last over all batches."""
+    current = _latest_copies(spark.read.parquet(table))
+    return current.select(*[q(f) for f in RECORD_FIELDS], "page_id", "fetched_at")
 
 
 # -- joined to the forecast ------------------------------------------------------
 
 
-def delivered_stream(wind: DataFrame, pages: DataFrame) -> DataFrame:
-    """Stream-static join: each record copy with the forecast rows of its slot."""
-    right = record_copies(pages, with_page=False, fields=ORDER_COLUMNS).withColumn(
+def delivered_stream(wind: DataFrame, pages: DataFrame, fields: list[str] = ORDER_COLUMNS) -> DataFrame:
+    """Stream-static join: each record copy with the forecast rows of its slot.
+    ``fields`` names the record fields to read."""
+    right = record_copies(pages, with_page=False, fields=fields).withColumn(
         "_delivery", P.delivery_time(q("DeliveryStart"))
     )
-    left = bounded_broadcast(wind.where(F.col(TIME).isNotNull()))
+    left = wind.where(F.col(TIME).isNotNull())
     joined = right.join(left, right["_delivery"] == left[TIME], "inner")
-    return joined.select(*[F.col(c) for c in FORECAST_COLUMNS], *[q(c) for c in ORDER_COLUMNS])
+    return joined.select(*[F.col(c) for c in FORECAST_COLUMNS], *[q(c) for c in fields])
 
 
 def stream_delivered(wind: DataFrame, pages: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
@@ -149,7 +154,7 @@ def _replace_table(path: str):
 
 def period_volume_stream(wind: DataFrame, pages: DataFrame, key: str) -> DataFrame:
     """Running forecast and volume totals per delivery day or ISO week."""
-    joined = delivered_stream(wind, pages).withColumn("_slot", P.delivery_time(q("DeliveryStart")))
+    joined = delivered_stream(wind, pages, SLOT_FIELDS).withColumn("_slot", P.delivery_time(q("DeliveryStart")))
     keys = {"day": P.day_key("_slot"), "week": P.iso_week("_slot")}
     return joined.groupBy(keys[key].alias(key)).agg(
         F.sum(INITIAL).alias("sum_initialForecastSpnGeneration"),
@@ -189,11 +194,12 @@ def stream_efa_blocks(pages: DataFrame, table: str, checkpoint: str) -> Streamin
 
 
 def stream_slot_totals(pages: DataFrame, sink: str, checkpoint: str, *, lateness: timedelta) -> StreamingQuery:
-    """Slot totals of executed volume, finalised by a watermark on delivery time.
+    """Slot totals of executed volume with a watermark on delivery time.
 
-    A slot's row is written once the watermark (latest delivery seen minus
-    ``lateness``) passes its end; records for slots already behind the
-    watermark are dropped as too late.
+    Each batch writes the slots it changed, open ones included;
+    ``read_latest`` gives the current totals. Records of slots that the
+    watermark (latest delivery seen minus ``lateness``) has passed are
+    dropped as too late, and their state is freed.
     """
     copies = record_copies(pages, with_page=False, fields=SLOT_FIELDS).withColumns(
         {"_delivery": P.delivery_time(q("DeliveryStart")), "_volume": P.decimal_text(q("ExecutedVolume"))}
@@ -205,7 +211,7 @@ def stream_slot_totals(pages: DataFrame, sink: str, checkpoint: str, *, lateness
         .agg(F.count(F.lit(1)).alias("copies"), F.sum("_volume").cast("double").alias("volume"))
         .select(F.col("w.start").alias("slot"), "copies", "volume")
     )
-    return _start(totals, checkpoint, sink=sink)
+    return _start(totals, checkpoint, mode="update", batch=_append_batch(sink))
 
 
 def stream_rolling_median(wind: DataFrame, pages: DataFrame, table: str, checkpoint: str,
@@ -218,20 +224,19 @@ def stream_rolling_median(wind: DataFrame, pages: DataFrame, table: str, checkpo
     earliest changed slot to ``width`` after the latest.
     """
     spark = pages.sparkSession
-    joined = delivered_stream(wind, pages).withColumn("_slot", P.delivery_time(q("DeliveryStart")))
+    joined = delivered_stream(wind, pages, SLOT_FIELDS).withColumn("_slot", P.delivery_time(q("DeliveryStart")))
     slot_totals = joined.groupBy(F.col("_slot").alias("slot")).agg(
         F.sum(INITIAL).alias("initial"),
         F.sum(P.truncate_to_long(P.decimal_text(q("ExecutedVolume")))).alias("volume"),
     )
-    totals_path, medians_path = f"{table}/slot_totals", f"{table}/medians"
+    store = FolderStore(spark, table)
     width_us = int(width / timedelta(microseconds=1))
 
     def update(changed: DataFrame, batch_id: int) -> None:
         changed = cut_lineage(spark, changed)
-        stored = _existing(spark, totals_path)
+        stored = store.read("slot_totals")
         merged = changed if stored is None else stored.join(changed.select("slot"), "slot", "left_anti").unionByName(changed)
-        merged = cut_lineage(spark, merged)
-        merged.write.mode("overwrite").parquet(totals_path)
+        merged = store.replace("slot_totals", merged)
         bounds = changed.agg(F.min("slot").alias("lo"), F.max("slot").alias("hi"))
         lo_hi = F.unix_micros(F.col("slot"))
         affected = merged.join(
@@ -246,10 +251,9 @@ def stream_rolling_median(wind: DataFrame, pages: DataFrame, table: str, checkpo
             ),
             TIME, [INITIAL, "ExecutedVolume"], width,
         ).join(bounds, (F.unix_micros(TIME) >= F.unix_micros("lo")) & (F.unix_micros(TIME) < F.unix_micros("hi") + F.lit(width_us))).drop("lo", "hi")
-        old = _existing(spark, medians_path)
+        old = store.read("medians")
         result = recomputed if old is None else old.join(recomputed.select(TIME), TIME, "left_anti").unionByName(recomputed)
-        result = cut_lineage(spark, result)
-        result.write.mode("overwrite").parquet(medians_path)
+        store.replace("medians", result)
 
     return _start(slot_totals, checkpoint, mode="update", batch=update)
 
