@@ -148,9 +148,8 @@ def write_ids(encoded: DataFrame, path: str) -> None:
     in_order.mapInArrow(_blocks, _BLOCK_DDL).write.parquet(path)
 
 
-def read_ids(spark: SparkSession, path: str, bits: int) -> DataFrame:
-    """Read block files back: doc_id, start (ids of all documents before it),
-    n_tokens and ids, as little-endian unsigned 32-bit integers."""
+def _read_parts(spark: SparkSession, path: str, bits: int) -> DataFrame:
+    """Documents with their start within their file."""
     blocks = spark.read.schema(_BLOCK_DDL).parquet(path)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,13 +164,25 @@ def read_ids(spark: SparkSession, path: str, bits: int) -> DataFrame:
                     ["part", "doc_id", "start_in_part", "n_tokens", "ids"],
                 )
 
-    found = blocks.select("part", "ids_before", "doc_ids", "counts", "packed").mapInArrow(
+    return blocks.select("part", "ids_before", "doc_ids", "counts", "packed").mapInArrow(
         documents, "part int, doc_id long, start_in_part long, n_tokens long, ids binary"
     )
+
+
+def _with_start(found: DataFrame, path: str) -> DataFrame:
+    """Turn starts within files into starts within the corpus."""
+    blocks = found.sparkSession.read.schema(_BLOCK_DDL).parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     files = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     files = files.select("part", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
-    return found.join(files, "part").select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
+    start = (F.col("before") + F.col("start_in_part")).alias("start")
+    return found.join(files, "part").select("doc_id", start, *[c for c in found.columns if c not in ("part", "doc_id", "start_in_part")])
+
+
+def read_ids(spark: SparkSession, path: str, bits: int) -> DataFrame:
+    """Read block files back: doc_id, start (ids of all documents before it),
+    n_tokens and ids, as little-endian unsigned 32-bit integers."""
+    return _with_start(_read_parts(spark, path, bits), path)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -186,4 +197,6 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | Non
     with Stages(spark, "packed-ids") as stages:
         path = stages.new_folder(keep=True)
         write_ids(stages.store(encode(read_table(spark, folder, "documents"), tokenizer_file)), path)
-    return read_ids(spark, path, bits).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    # Digests are taken where the ids are unpacked, so only they are moved.
+    read = _read_parts(spark, path, bits).select("part", "doc_id", "start_in_part", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return _with_start(read, path)

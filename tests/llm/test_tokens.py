@@ -85,3 +85,14 @@ def test_packed_documents_read_back(spark, docs, tmp_path):
 def test_tables_without_rows(docs):
     none = docs.where("false")
     assert byte_pairs.round_trip(none).count() == 0
+
+
+def test_corpus_digests_match_the_ids_read_back(spark, sf001):
+    library = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
+    library.encode_special_tokens = True
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    start = 0
+    for row in sorted(packed_ids.packed_documents(spark, sf001).collect()):
+        ids = library.encode(texts[row.doc_id], add_special_tokens=False).ids + [0]
+        assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        start += len(ids)
