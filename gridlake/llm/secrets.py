@@ -9,6 +9,7 @@ describes.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import re
@@ -37,6 +38,7 @@ WINDOW = 6
 FEATURES = 1 << 16
 REMEMBERED_TOKENS = 200_000
 BEGIN, INSIDE, OUTSIDE = range(3)
+_STRETCH = re.compile(r"\d+|\D+")
 _TOKEN = re.compile(r"[\w+/-]+|[^\w\s]")
 # Places relative to a token from which neighbours speak for its tag.
 _PLACES = (-3, -2, -1, 1)
@@ -68,17 +70,21 @@ def _feature(*parts: object) -> int:
     return xxhash.xxh3_64_intdigest("\0".join(map(str, parts))) % FEATURES
 
 
+# Shapes are few, tokens are many: only the former are worth remembering.
+_shape = functools.lru_cache(1 << 16)(_feature)
+
+
 def token_features(token: str) -> list[int]:
     """Features of a token for its own tag: shape, length and variety."""
-    kinds = [any(map(test, token)) for test in (str.isdigit, str.islower, str.isupper)]
-    changes = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:]))
+    changes = len(_STRETCH.findall(token)) - 1
+    kinds = (changes > 0 or token[0].isdigit(), token != token.upper(), token != token.lower())
     size = round(math.log2(len(token)))
-    return [_feature("size", size), _feature("kinds", *kinds), _feature("kinds and size", *kinds, size), _feature("changes", min(changes, 6), size),
-            _feature("variety", int(8 * len(set(token)) / len(token)), size), _feature("sign", token if len(token) == 1 else "")]
+    return [_shape("size", size), _shape("kinds", *kinds), _shape("kinds and size", *kinds, size), _shape("changes", min(changes, 6), size),
+            _shape("variety", int(8 * len(set(token)) / len(token)), size), _shape("sign", token if len(token) == 1 else "")]
 
 
 def neighbour_feature(place: int, token: str) -> int:
-    return _feature(place, token.lower() if len(token) < 12 else "long")
+    return (_feature("near", token.lower() if len(token) < 12 else "long") + place) % FEATURES
 
 
 def text_feature(text: str) -> int:
@@ -193,16 +199,17 @@ class Scanner:
         self._scores = np.empty((REMEMBERED_TOKENS, 1 + len(_PLACES), 3))
 
     def _rows(self, tokens: list[str]) -> np.ndarray:
-        new = set(tokens) - self._known.keys()
+        new = set(tokens).difference(self._known)  # looks up the text's tokens only
         if len(self._known) + len(new) > len(self._scores):
             self._known, new = {}, set(tokens)
             if len(new) > len(self._scores):
                 self._scores = np.empty((2 * len(new), *self._scores.shape[1:]))
-        weights = self.tagger.weights
-        for token in new:
-            self._known[token] = row = len(self._known)
-            self._scores[row, 0] = weights[token_features(token)].sum(axis=0)
-            self._scores[row, 1:] = weights[[neighbour_feature(p, token) for p in _PLACES]]
+        if new:
+            weights, first = self.tagger.weights, len(self._known)
+            self._known.update(zip(new, range(first, first + len(new))))
+            near = np.array([neighbour_feature(0, token) for token in new])
+            self._scores[first : len(self._known), 0] = weights[np.array([token_features(token) for token in new])].sum(axis=1)
+            self._scores[first : len(self._known), 1:] = weights[(near[:, None] + _PLACES) % FEATURES]
         return np.fromiter(map(self._known.__getitem__, tokens), np.int64, len(tokens))
 
     def tagged(self, text: str) -> list[Span]:
