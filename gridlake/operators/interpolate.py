@@ -45,12 +45,13 @@ def with_known_neighbours(
     from 1, ordered by time then ``tie_breakers``) and, per value column v,
     ``_prev_<v>`` and ``_next_<v>``: structs (p, t, v) of the last known row
     at or before this one and the first known row at or after it, NULL when
-    there is none. Rows whose time is NULL are left out.
+    there is none. NaN values become NULL. Rows whose time is NULL are left out.
     """
     keys = list(partition_by)
     t = F.unix_micros(F.col(time_column).cast("timestamp"))
     timed = df.where(F.col(time_column).isNotNull()).withColumns(
         {"_t": t, "_b": F.floor(t / F.lit(bucket_micros))}
+        | {v: F.when(~F.isnan(v), F.col(v)) for v in value_columns}
     )
 
     order = [F.col("_t")] + list(tie_breakers)
@@ -116,7 +117,7 @@ def interpolate_linear(
     partition_by: Sequence[str] = (),
     bucket_micros: int = DAY_MICROS,
 ) -> DataFrame:
-    """Fill NULLs in ``value_columns`` linearly between the nearest known rows.
+    """Fill NULLs and NaNs in ``value_columns`` linearly between the nearest known rows.
 
     Rows are ordered by ``time_column`` then ``tie_breakers``, which must give
     a total order. A NULL between known points (p0, v0) and (p1, v1) becomes

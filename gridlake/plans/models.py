@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import parsing as P
+from ..session import cut_lineage
 from ..sources.order_feed import current_orders, q
 from . import market as M
 from .orders import _pages
@@ -77,18 +78,19 @@ def order_features(orders: DataFrame) -> DataFrame:
 
 
 def execution_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in _CATEGORIES]
+    indexer = StringIndexer(inputCols=_CATEGORIES, outputCols=[f"{c}_idx" for c in _CATEGORIES], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in _CATEGORIES], outputCols=[f"{c}_vec" for c in _CATEGORIES])
     assembler = VectorAssembler(inputCols=_NUMBERS, outputCol="numbers")
     scaler = StandardScaler(inputCol="numbers", outputCol="scaled", withMean=True)
     features = VectorAssembler(inputCols=["scaled"] + [f"{c}_vec" for c in _CATEGORIES], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, features, model])
+    return Pipeline(stages=[indexer, encoder, assembler, scaler, features, model])
 
 
 def execution_probability_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each order delivering from the cutoff on executes."""
-    features = order_features(current_orders(_pages(spark, folder), fields=MODEL_FIELDS))
+    # Every fitting step reads the features again: stored once, computed once.
+    features = cut_lineage(spark, order_features(current_orders(_pages(spark, folder), fields=MODEL_FIELDS)))
     cutoff = F.lit(TRAINING_CUTOFF.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     train = features.where(F.col("delivery") < cutoff)
     score = features.where(F.col("delivery") >= cutoff)
@@ -116,6 +118,7 @@ def slot_volume_forecast_model(spark: SparkSession, folder: str, holdout: float
         "rolling_median_initialForecastSpnGeneration", "rolling_median_ExecutedVolume",
     ]
     rows = rows.withColumn("hour", F.hour("slot").cast("double")).na.drop(subset=inputs)
+    rows = cut_lineage(spark, rows)
     (split,) = rows.select(F.unix_micros("slot").alias("t")).approxQuantile("t", [1.0 - holdout], 0.001)
     assembler = VectorAssembler(inputCols=[*inputs, "hour"], outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="next_volume", regParam=0.01)

@@ -81,6 +81,13 @@ def test_interpolation_matches_brute_force(spark, by, seed):
             assert (r[name] is None and e is None) or r[name] == pytest.approx(e, rel=1e-12), (r, name, e)
 
 
+def test_interpolation_fills_nan_like_null(spark):
+    values = [1.0, float("nan"), None, 4.0, float("nan")]
+    df = spark.createDataFrame(list(enumerate(values)), "n int, v double").withColumn("t", F.timestamp_seconds("n"))
+    got = interpolate_linear(df, ["v"], time_column="t").orderBy("n").collect()
+    assert [r.v for r in got] == pytest.approx([1.0, 2.0, 3.0, 4.0, 4.0])
+
+
 def test_null_runs_match_brute_force(spark):
     rows = _series(7, n=80)
     df = spark.createDataFrame(rows, "key string, n int, t timestamp, v double, w double")
