@@ -5,16 +5,16 @@ linked if their intersection has at least ``percent`` percent of their union.
 A link leaves few tokens of either text without a match, so:
 
 * only texts whose smallest tokens mostly occur in other texts take part;
-* similar texts are gathered in groups, each around its most typical text, and
-  a text joins a group by being linked to that centre. A crowd of near copies
-  becomes one group with one comparison each;
+* similar texts are gathered in groups, each around a typical text, and only
+  compared with that centre. A crowd of near copies becomes one group with one
+  comparison each;
 * the token-group matrix tells which groups hold a token. A text looks up its
   rarest tokens there, as many as a link could leave unmatched and one more.
   For each group found, the centre and the union of what the members add to
   it bound what the text can share with any member;
-* only groups that pass the bound are opened. A text unlike the centre can
-  only be linked to a member that differs from the centre in the same tokens,
-  so members are met through those, again the rarest first.
+* only groups that pass the bound are opened. Texts that the centre doesn't
+  join can only be linked if they differ from it in the same tokens, so they
+  meet through those, again the rarest first.
 
 Every link is confirmed on the full sets, and none is lost: each step only
 drops pairs that can't reach the threshold.
@@ -130,37 +130,40 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def gather(sets: DataFrame, threshold: Threshold, stages: Stages) -> DataFrame:
-    """Links of texts (b) to the centres of their groups (a), as from ``compare``.
+    """The groups: texts (b) with the centre of their group (a), as from
+    ``compare``, and whether they are ``linked`` to it.
 
     Of the texts that share a listed token, the most typical is a centre. Each
-    text is compared with the most typical centre of its lists; those without
-    success try again among themselves.
+    text is compared with the most typical centre of its lists. Those without
+    a link try again among themselves, and at last join a centre that is no
+    further than two links away. The others are groups of their own.
     """
     left, groups = sets.select("class_id", "typical", "lists"), None
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS + 1):
         lists = left.select("class_id", "typical", F.explode("lists").alias("token"))
         centres = lists.groupBy("token").agg(F.min(F.struct(-F.col("typical"), F.col("class_id"))).alias("centre"))
         chosen = lists.join(stages.store(centres), "token").groupBy("class_id").agg(F.min("centre").alias("centre"))
         pairs = chosen.select(F.col("centre.class_id").alias("a"), F.col("class_id").alias("b")).where("a <> b")
-        linked = stages.store(compare(stages.store(pairs), sets).where(threshold.linked(F.col("both"), F.col("size_a"), F.col("size_b"))))
-        groups = linked if groups is None else groups.union(linked)
-        grouped = linked.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
+        compared = compare(stages.store(pairs), sets).withColumn("linked", threshold.linked(F.col("both"), F.col("size_a"), F.col("size_b")))
+        near = Threshold(2 * threshold.percent - 100).linked(F.col("both"), F.col("size_a"), F.col("size_b"))
+        found = stages.store(compared.where("linked" if turn < ROUNDS else near))
+        groups = found if groups is None else groups.union(found)
+        grouped = found.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
         left = stages.store(left.join(grouped, "class_id", "left_anti"))
     return groups
 
 
-def groups_to_bound(sets: DataFrame, groups: DataFrame, components: DataFrame, threshold: Threshold, stages: Stages) -> DataFrame:
-    """Pairs of a group's centre (a) and a text of another component (b) that
+def groups_to_bound(sets: DataFrame, groups: DataFrame, threshold: Threshold, stages: Stages) -> DataFrame:
+    """Pairs of a group's centre (a) and a text of another group (b) that
     shares one of its rarest tokens with the group's row in the matrix."""
     members = stages.store(
         sets.select("class_id", F.size("tokens").cast("long").alias("size"), "tokens")
         .join(groups.select(F.col("a").alias("centre"), F.col("b").alias("class_id")), "class_id", "left")
-        .join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
-        .select("class_id", "size", F.coalesce("centre", "class_id").alias("centre"), F.coalesce("component", "class_id").alias("component"), "tokens")
+        .withColumn("centre", F.coalesce("centre", "class_id"))
     )
-    cells = members.select("class_id", "component", F.explode("tokens").alias("token"))
-    # Tokens of one component only can't lead to another.
-    spread = cells.groupBy("token").agg(F.count("*").alias("texts"), (F.min("component") < F.max("component")).alias("spread"))
+    cells = members.select("class_id", "centre", F.explode("tokens").alias("token"))
+    # Tokens of one group only can't lead to another.
+    spread = cells.groupBy("token").agg(F.count("*").alias("texts"), (F.min("centre") < F.max("centre")).alias("spread"))
     rare_first = F.sort_array(F.collect_list(F.struct("texts", "token")))
     found = cells.join(stages.store(spread.where("spread").drop("spread")), "token").groupBy("class_id").agg(rare_first.alias("found"))
     missed = F.col("size") - F.size("found")
@@ -170,36 +173,57 @@ def groups_to_bound(sets: DataFrame, groups: DataFrame, components: DataFrame, t
         .withColumns({"looked_up": first(threshold.unmatched(F.col("size"))), "entered": first(threshold.unmatched_by_larger(F.col("size")))})
         .drop("found")
     )
-    matrix = found.select("centre", "size", F.col("component").alias("of"), F.explode("entered.token").alias("token"))
-    matrix = matrix.groupBy("token", "centre", "of").agg(F.min("size").alias("smallest"))
-    looked_up = found.select("class_id", "size", "component", F.explode("looked_up.token").alias("token"))
+    matrix = found.select("centre", "size", F.explode("entered.token").alias("token")).groupBy("token", "centre").agg(F.min("size").alias("smallest"))
+    looked_up = found.select("class_id", "size", F.col("centre").alias("own"), F.explode("looked_up.token").alias("token"))
     return (
-        looked_up.join(stages.store(matrix), "token").where("component <> of AND smallest <= size")
+        looked_up.join(stages.store(matrix), "token").where("centre <> own AND smallest <= size")
         .select(F.col("centre").alias("a"), F.col("class_id").alias("b")).distinct()
     )
 
 
-def members_to_compare(compared: DataFrame, groups: DataFrame, threshold: Threshold) -> DataFrame:
-    """Open the groups whose bound allows a link: pairs of a member (a) and a
-    text (b) that differ from the centre in the same tokens.
-
-    ``compared`` has texts (b) that aren't linked to the centre (a). A linked
-    member shares more than percent / (100 + percent) of its own differences
-    with such a text.
-    """
+def within_bound(compared: DataFrame, groups: DataFrame, threshold: Threshold) -> DataFrame:
+    """The rows of ``compared`` whose text (b) has enough tokens in the union
+    of the group of a, that is in its centre or in what members add to it."""
     union = groups.select("a", F.explode("adds").alias("token")).distinct()
     more = compared.select("a", "b", F.explode("adds").alias("token")).join(union, ["a", "token"]).groupBy("a", "b").agg(F.count("*").alias("more"))
     bound = F.col("both") + F.coalesce("more", F.lit(0))
-    opened = compared.join(more, ["a", "b"], "left").where(100 * bound >= threshold.percent * F.col("size_b"))
+    return compared.join(more, ["a", "b"], "left").where(100 * bound >= threshold.percent * F.col("size_b")).drop("more")
+
+
+def pairs_in_groups(members: DataFrame, visitors: DataFrame, components: DataFrame, threshold: Threshold, stages: Stages) -> DataFrame:
+    """Open the groups: pairs (a, b) of a member and another member or visitor
+    that may be linked though no link to the centre joins them.
 
-    differences = lambda rows: rows.select("a", "b", F.explode(F.concat("adds", "lacks")).alias("token"))
-    in_opened = differences(groups.join(opened.select("a").distinct(), "a", "left_semi"))
-    counted = in_opened.join(in_opened.groupBy("a", "token").count(), ["a", "token"])
+    Let d be the number of tokens in which a text differs from the centre, and
+    e = d - size * (100 - percent) / (100 + percent). Two texts are linked if
+    they share at least half the sum of their e among those tokens. If that
+    sum isn't positive, both are linked to the centre. Otherwise they meet in
+    a shared token, which can't stand far back in the rarest-first order of
+    either; the text of smaller e enters few tokens.
+    """
+    parts = 100 + threshold.percent
+    texts = members.withColumn("member", F.lit(True)).union(visitors.withColumn("member", F.lit(False)))
+    texts = texts.select("a", "b", "size_b", "linked", "member", F.concat("adds", "lacks").alias("tokens")).where(F.size("tokens") > 0)
+    tokens = texts.select("a", "b", F.explode("tokens").alias("token"))
+    counted = tokens.join(stages.store(tokens.groupBy("a", "token").count()), ["a", "token"])
     rare_first = counted.groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("found"))
-    shared = _floor(F.size("found") * threshold.percent, 100 + threshold.percent) + 1
-    entered = rare_first.select("a", F.col("b").alias("member"), F.explode(F.slice("found", F.lit(1), (F.size("found") - shared + 1).cast("int"))).alias("entry"))
-    entered = entered.select("a", "member", F.col("entry.token").alias("token"))
-    return differences(opened).join(entered, ["a", "token"]).select(F.col("member").alias("a"), "b").distinct()
+    excess = parts * F.size("tokens") - (100 - threshold.percent) * F.col("size_b")
+    texts = (
+        texts.withColumns({"d": F.size("tokens"), "e": excess}).drop("tokens").join(rare_first, ["a", "b"])
+        .join(components.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+        .select("*", F.posexplode("found").alias("before", "entry")).where("entry.count > 1")
+        .select("a", F.col("entry.token").alias("token"), F.struct("e", "b", "d", "before", "component", "linked", "member").alias("text"))
+    )
+    texts = stages.store(texts)
+    entered = texts.where(F.col("text.before") <= F.floor((parts * F.col("text.d") - F.col("text.e")) / parts)).withColumnRenamed("text", "x")
+    shared = F.ceil((F.col("x.e") + F.col("y.e")) / (2 * parts))
+    may_link = (
+        (F.struct("x.e", "x.b") < F.struct("y.e", "y.b")) & (F.col("x.component") != F.col("y.component"))
+        & (F.col("x.member") | F.col("y.member")) & ~(F.col("x.linked") & F.col("y.linked"))
+        & (F.col("x.before") <= F.col("x.d") - shared) & (F.col("y.before") <= F.col("y.d") - shared)
+    )
+    met = entered.join(texts.withColumnRenamed("text", "y"), ["a", "token"]).where(may_link)
+    return met.select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
 
 
 def linked_texts(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
@@ -226,11 +250,14 @@ def linked_texts(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataF
         sets = stages.store(token_sets(texts, width).dropDuplicates(["set_key"]).join(part.drop("first_doc"), "set_key").drop("set_key"))
 
         groups = gather(sets, threshold, stages)
-        links = groups.select("a", "b")
+        links = groups.where("linked").select("a", "b")
+        compared = compare(stages.store(groups_to_bound(sets, groups, threshold, stages)), sets)
+        compared = stages.store(compared.withColumn("linked", linked))
+        links = stages.store(links.union(compared.where("linked").select("a", "b")))
         components = connected_components(links, stages)
-        compared = stages.store(compare(stages.store(groups_to_bound(sets, groups, components, threshold, stages)), sets))
-        late = stages.store(members_to_compare(compared.where(~linked), groups, threshold))
-        links = links.union(compared.where(linked).select("a", "b")).union(compare(late, sets).where(linked).select("a", "b"))
+        visitors = stages.store(within_bound(compared, groups, threshold))
+        late = stages.store(pairs_in_groups(groups, visitors, components, threshold, stages))
+        links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(compare(late, sets).where(linked).select("a", "b"))
         components = connected_components(links, stages).withColumnRenamed("node", "class_id")
 
         named = stages.store(
