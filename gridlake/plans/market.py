@@ -13,11 +13,16 @@ Each ``*_job(spark, folder)`` function runs one table on the tables in
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..session import cut_lineage, use_utc
-from ..sources.order_feed import distinct_records
+from ..functions import parsing as P
+from ..session import cut_lineage, shared_root, use_utc
+from ..sources.declared import declared_columns, load_declared
+from ..sources.files import read_feed
+from ..sources.order_feed import ENVELOPE, distinct_records
 from ..sources.store import FolderStore
 from ..sources.tables import FORECAST_FEED, ORDER_PAGES, read_table
 from . import delivery as D
@@ -43,14 +48,60 @@ def build_tables(spark: SparkSession, forecast_raw: DataFrame, pages: DataFrame)
 
 def run_market_job(spark: SparkSession, forecast_raw: DataFrame, pages: DataFrame, store) -> DataFrame:
     """Replace the six tables in ``store``; one row count per stored table."""
-    tables = build_tables(spark, forecast_raw, pages)
-    counts = []
-    for name in TABLE_NAMES:
-        stored = store.replace(name, tables[name])
-        counts.append((name, stored.count()))
+    stored = replace_tables(build_tables(spark, forecast_raw, pages), store)
+    counts = [(name, table.count()) for name, table in stored.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def replace_tables(tables: dict[str, DataFrame], store) -> dict[str, DataFrame]:
+    """Replace each table whole in ``store``; the stored tables."""
+    return {name: store.replace(name, tables[name]) for name in TABLE_NAMES}
+
+
+def control_totals(name: str, table: DataFrame) -> DataFrame:
+    """One row: table_name, row_count, and the sums of forecast generation and
+    executed volume, exact whatever the row order; NULL without such a column."""
+
+    def total(column: str) -> Column:
+        found = next((c for c in (column, f"sum_{column}") if c in table.columns), None)
+        if found is None:
+            return F.lit(None).cast("double")
+        is_text = dict(table.dtypes)[found] == "string"
+        return F.sum(P.decimal_text(found) if is_text else F.col(found).cast(P.EXACT_DECIMAL)).cast("double")
+
+    totals = table.agg(F.count("*").alias("row_count"), total("initialForecastSpnGeneration").alias("sum_initial"), total("ExecutedVolume").alias("sum_volume"))
+    return totals.select(F.lit(name).alias("table_name"), "*")
+
+
+def run_files_job(spark: SparkSession, forecast_path: str, orders_path: str, store, *, one_per_line: bool = False) -> DataFrame:
+    """Run the whole job from the feeds' delivered files: the forecast as CSV,
+    the orders as JSON documents ``{"help", "success", "result"}``, one per
+    file or one per line. Replaces the six tables in ``store`` and returns
+    their control totals."""
+    use_utc(spark)
+    forecast_raw = read_feed(spark, forecast_path, "csv")
+    pages = read_feed(spark, orders_path, "json", multiline=not one_per_line, schema=ENVELOPE)
+    stored = replace_tables(build_tables(spark, forecast_raw, pages), store)
+    return reduce(DataFrame.unionByName, (control_totals(name, table) for name, table in stored.items()))
+
+
+def declared_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the six tables into catalog tables with declared column types and
+    report each stored column: its type and how many rows fill it."""
+    reports = []
+    for name, table in build_tables(spark, *_inputs(spark, folder)).items():
+        typed = declared_columns(name, table)
+        target = f"gridlake_{name}"
+        stored = load_declared(spark, typed, target, typed.schema, location=f"{shared_root(spark)}/gridlake/catalog/{target}")
+        columns = [
+            F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("type"),
+                     F.count("*").alias("row_count"), F.count(F.col(f"`{f.name}`")).alias("filled"))
+            for f in stored.schema
+        ]
+        reports.append(stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _inputs(spark: SparkSession, folder: str):
     use_utc(spark)
     return read_table(spark, folder, FORECAST_FEED), read_table(spark, folder, ORDER_PAGES)

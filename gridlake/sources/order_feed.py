@@ -26,6 +26,15 @@ RECORD_SCHEMA = T.StructType(
     [T.StructField(f, T.LongType() if f == "_id" else T.StringType()) for f in RECORD_FIELDS]
 )
 
+# A page as a JSON document; other fields of it are ignored.
+ENVELOPE = T.StructType(
+    [
+        T.StructField("help", T.StringType()),
+        T.StructField("success", T.BooleanType()),
+        T.StructField("result", T.StructType([T.StructField("records", T.ArrayType(RECORD_SCHEMA))])),
+    ]
+)
+
 
 def q(name: str) -> Column:
     """A column by name; quoted, since names such as '1V' start with a digit."""

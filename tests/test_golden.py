@@ -5,14 +5,19 @@ a slot exactly six hours after another, and week 1 of another year."""
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import types as T
 
 from gridlake.plans import delivery as D
+from gridlake.plans import market as M
 from gridlake.plans.forecast import FORECAST_COLUMNS, clean_forecast
+from gridlake.sources.files import write_csv
 from gridlake.sources.order_feed import RECORD_FIELDS, RECORD_SCHEMA, distinct_records
+from gridlake.sources.store import FolderStore
 
 # (Column1, out-turn time, initial, latest, fuel); other columns are constants.
 FORECAST = [
@@ -41,7 +46,7 @@ ORDERS = [
 
 
 @pytest.fixture(scope="module")
-def feeds(spark):
+def raw_feeds(spark):
     forecast_rows = []
     for c1, t, ini, lat, fuel in FORECAST:
         row = dict.fromkeys(FORECAST_COLUMNS, "x")
@@ -69,6 +74,12 @@ def feeds(spark):
          (3, datetime(2024, 1, 4), False, None)],
         page_schema,
     )
+    return forecast, pages
+
+
+@pytest.fixture(scope="module")
+def feeds(raw_feeds):
+    forecast, pages = raw_feeds
     wind = clean_forecast(forecast)
     return wind, pages, D.joined_slot_totals(wind, pages)
 
@@ -116,3 +127,61 @@ def test_daily_and_weekly(feeds):
     assert weekly == {52: (200.0, 36.2), 1: (4400.0, 9.9)}
     with_year = {(r.year, r.week) for r in D.weekly_totals(slots, with_year=True).collect()}
     assert with_year == {(2023, 52), (2024, 1), (2025, 1)}
+
+
+# Rows, summed forecast and summed volume per table.
+CONTROL_TOTALS = {
+    "wind_forecast": (7, 4107.0, None),
+    "linear_orders": (7, None, 92.1),
+    "delivered_orders": (7, 4600.0, 46.1),
+    "rolling_median": (5, 4600.0, 44.0),
+    "daily_agg": (3, 4600.0, 46.1),
+    "weekly_agg": (2, 4600.0, 46.1),
+}
+
+
+@pytest.fixture
+def folder(raw_feeds, scratch_dir):
+    for name, feed in zip(("forecast_feed", "order_pages"), raw_feeds):
+        feed.write.parquet(f"{scratch_dir}/{name}.parquet")
+    return scratch_dir
+
+
+def test_market_job(spark, folder):
+    for _ in range(2):
+        counts = {r.table_name: r.row_count for r in M.market_job(spark, folder).collect()}
+        assert counts == {name: rows for name, (rows, *_) in CONTROL_TOTALS.items()}
+    daily = FolderStore.of_input(spark, folder).read("daily_agg")
+    assert {r.day: r.sum_ExecutedVolume for r in daily.collect()} == {"2023-12-31": 36.2, "2024-01-01": 8.0, "2024-12-30": 1.9}
+
+
+def test_job_from_files(spark, raw_feeds, scratch_dir):
+    """One document per file, spread over lines, with unknown fields and another order of fields."""
+    forecast, pages = raw_feeds
+    write_csv(forecast, f"{scratch_dir}/forecast")
+    orders = Path(scratch_dir, "orders")
+    orders.mkdir()
+    for page in pages.where("success").collect():
+        records = [dict(reversed(r.asDict().items())) for r in page.result.records]
+        document = {"result": {"limit": 5, "records": records}, "success": True, "help": "x"}
+        (orders / f"{page.page_id}.json").write_text(json.dumps(document, indent=1))
+    store = FolderStore(spark, f"{scratch_dir}/tables")
+    for _ in range(2):
+        rows = M.run_files_job(spark, f"{scratch_dir}/forecast", str(orders), store).collect()
+        assert {r.table_name: tuple(r)[1:] for r in rows} == CONTROL_TOTALS
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        M.run_files_job(spark, f"{scratch_dir}/absent", str(orders), store)
+
+
+def test_declared_tables(spark, folder):
+    reports = [sorted(map(tuple, M.declared_tables_job(spark, folder).collect())) for _ in range(2)]
+    assert reports[0] == reports[1] and len(reports[0]) == 82
+    found = {(table, column): rest for table, column, *rest in reports[0]}
+    assert found["weekly_agg", "week"] == ["decimal(28,6)", 2, 2]
+    assert found["daily_agg", "day"] == ["date", 3, 3]
+    assert found["rolling_median", "outTurnPublishingPeriodCommencingTime"] == ["timestamp", 5, 5]
+    assert found["linear_orders", "ExecutedVolume"] == ["decimal(28,6)", 7, 6]
+    assert found["delivered_orders", "DeliveryStart"] == ["timestamp", 7, 7]
+    assert found["delivered_orders", "EFA"] == ["int", 7, 7] and found["linear_orders", "EFA"] == ["decimal(28,6)", 7, 7]
+    assert found["delivered_orders", "1P"] == ["decimal(28,6)", 7, 0] and found["linear_orders", "_id"] == ["bigint", 7, 7]
+    assert found["wind_forecast", "initialForecastSpnGeneration"] == ["float", 7, 6]
