@@ -1,10 +1,9 @@
 """The forecast joined to the order book on delivery time, and its summaries.
 
 Every joined row pairs one cleaned forecast row W with one record copy whose
-DeliveryStart equals W's out-turn time. The row-level join
-(``delivered_orders``) broadcasts the forecast only after checking its row
-count, and falls back to a shuffle join (with adaptive skew splitting) beyond
-the bound.
+DeliveryStart equals W's out-turn time. Spark plans the row-level join
+(``delivered_orders``) by the stored forecast's size: it broadcasts a small
+one, and otherwise shuffles and splits skewed slots.
 
 All summaries of the join are grouped by functions of the slot time, so they
 never build the joined rows: both sides are first reduced to one row per slot

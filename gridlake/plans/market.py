@@ -148,8 +148,13 @@ def _slots(spark: SparkSession, folder: str) -> DataFrame:
     return D.joined_slot_totals(clean_forecast(forecast_raw), pages)
 
 
+def rolling_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the rolling_median table, without storing them."""
+    return D.rolling_median_table(_slots(spark, folder))
+
+
 def rolling_median_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "rolling_median", D.rolling_median_table(_slots(spark, folder)))
+    return _stored(spark, folder, "rolling_median", rolling_medians(spark, folder))
 
 
 def rolling_median_forecast_once(spark: SparkSession, folder: str) -> DataFrame:

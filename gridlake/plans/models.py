@@ -108,7 +108,7 @@ def slot_volume_forecast_model(spark: SparkSession, folder: str, holdout: float
     ordering). The latest ``holdout`` share of slots is held out; one row
     per held-out slot with its actual and forecast next-slot volume.
     """
-    table = M.rolling_median_job(spark, folder).withColumnRenamed(M.D.TIME, "slot")
+    table = M.rolling_medians(spark, folder).withColumnRenamed(M.D.TIME, "slot")
     nxt = table.select(
         (F.col("slot") - F.expr("INTERVAL 30 MINUTES")).alias("slot"), F.col("ExecutedVolume").alias("next_volume")
     )

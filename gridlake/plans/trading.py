@@ -1,5 +1,6 @@
 """What traders and settlement read off the order book: the forecast known at
-order entry, auction prices, and how a day's totals were restated.
+order entry, auction prices and settlement, the half hours an order delivers
+in, and how a day's totals were restated.
 
 Each ``name(spark, folder)`` function runs one report over the feeds in
 ``folder``; the functions they call take the feeds as DataFrames.
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import parsing as P
-from ..session import use_utc
+from ..session import cut_lineage, use_utc
 from ..sources.order_feed import current_orders, q, record_copies
 from ..sources.tables import FORECAST_FEED, ORDER_PAGES, read_table
-from .forecast import COLUMN1, TIME
+from .forecast import COLUMN1, INITIAL, LATEST, TIME, clean_forecast
 
 
 def forecast_publications(forecast_raw: DataFrame) -> DataFrame:
@@ -63,8 +64,8 @@ def order_forecast_at_entry(spark: SparkSession, folder: str) -> DataFrame:
 AUCTION = ["market", "level", "currency", "slot"]
 
 
-def clear_auctions(pages: DataFrame) -> DataFrame:
-    """Clear each auction: the price at which most volume finds a match.
+def _clearing(pages: DataFrame) -> DataFrame:
+    """Per auction: offers, clearing_price and matched_volume, as exact decimals.
 
     Every curve point of a current order is an offer; positive volume buys,
     negative sells. At a price, buyers who offer as much or more meet sellers
@@ -92,17 +93,86 @@ def clear_auctions(pages: DataFrame) -> DataFrame:
     )
     return best.select(
         *AUCTION, "offers",
-        F.when(F.col("best.match") > 0, -F.col("best.below")).cast("double").alias("clearing_price"),
-        F.col("best.match").cast("double").alias("matched_volume"),
+        F.when(F.col("best.match") > 0, -F.col("best.below")).alias("clearing_price"), F.col("best.match").alias("matched_volume"),
     )
 
 
+def clear_auctions(pages: DataFrame) -> DataFrame:
+    """Clear each auction: the price at which most volume finds a match."""
+    return _clearing(pages).withColumns({c: F.col(c).cast("double") for c in ("clearing_price", "matched_volume")})
+
+
 def auction_clearing_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Clearing price and matched volume of every auction in the order book."""
     use_utc(spark)
     return clear_auctions(read_table(spark, folder, ORDER_PAGES))
 
 
+def settle(pages: DataFrame) -> DataFrame:
+    """Energy and money that each member bought (positive) or sold (negative)
+    per delivery day and currency, at the auctions' clearing prices.
+
+    Amounts are summed exactly in MW seconds, with six decimals of volume and
+    price, and divided last. An order without a price or without a delivery
+    end after its start counts as unsettled.
+    """
+    fields = ["MarketName", "BiddingLevelName", "SettlementCurrency", "DeliveryStart", "DeliveryEnd", "MemberName", "ExecutedVolume"]
+    orders = current_orders(pages, fields=fields).select(
+        F.col("MarketName").alias("market"), F.col("BiddingLevelName").alias("level"), F.upper(F.trim("SettlementCurrency")).alias("currency"),
+        P.delivery_time("DeliveryStart").alias("slot"), P.delivery_time("DeliveryEnd").alias("end"), P.member_key("MemberName").alias("member"),
+        P.decimal_text("ExecutedVolume").cast("decimal(16,6)").alias("volume"),
+    ).where("slot IS NOT NULL AND volume <> 0")
+    prices = _clearing(pages).select(*[F.col(c).alias(f"at_{c}") for c in AUCTION], F.col("clearing_price").cast("decimal(13,6)").alias("price"))
+    same_auction = [F.col(c).eqNullSafe(F.col(f"at_{c}")) for c in AUCTION]
+    seconds = F.unix_timestamp("end") - F.unix_timestamp("slot")
+    priced = orders.join(prices, same_auction, "left").withColumn("energy", F.when((seconds > 0) & F.col("price").isNotNull(), F.col("volume") * seconds.cast("decimal(7,0)")))
+    hours = lambda total: (F.sum(total).cast("double") / 3600)
+    return priced.groupBy("member", P.day_key("slot").alias("day"), "currency").agg(
+        F.count("energy").alias("settled"), F.count_if(F.col("energy").isNull()).alias("unsettled"),
+        hours(F.col("energy")).alias("energy"), hours(F.col("energy") * F.col("price")).alias("cost"),
+    )
+
+
+def member_settlement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each member bought and sold per delivery day, in energy and money."""
+    use_utc(spark)
+    return settle(read_table(spark, folder, ORDER_PAGES))
+
+
+HALF_HOUR = 1_800
+
+
+def orders_by_span(wind: DataFrame, pages: DataFrame) -> DataFrame:
+    """Interval join of current orders to the cleaned forecast rows whose time
+    lies in their delivery period, the start included and the end not.
+
+    Both sides are dealt to half hours: an order is copied to each that its
+    period touches, and a forecast row stands in one, so the join is on equal
+    half hours. An order without an end after its start meets its start only.
+    """
+    orders = current_orders(pages, fields=["DeliveryStart", "DeliveryEnd", "ExecutedVolume"]).select(
+        "_id", F.unix_micros(P.delivery_time("DeliveryStart")).alias("start"), F.unix_micros(P.delivery_time("DeliveryEnd")).alias("end"),
+        P.decimal_text("ExecutedVolume").cast("double").alias("executed_volume"),
+    ).where("start IS NOT NULL")
+    half_hour = lambda micros: F.floor(micros / (HALF_HOUR * 1_000_000))
+    last = F.greatest(F.col("start"), F.coalesce("end", "start") - 1)
+    orders = orders.withColumn("half_hour", F.explode(F.sequence(half_hour(F.col("start")), half_hour(last))))
+    at = F.unix_micros(TIME)
+    slots = wind.where(F.col(TIME).isNotNull()).select(
+        COLUMN1, F.col(TIME).alias("slot"), at.alias("at"), half_hour(at).alias("half_hour"),
+        F.col(INITIAL).alias("initial_forecast"), F.col(LATEST).alias("latest_forecast"),
+    )
+    within = (F.col("at") == F.col("start")) | ((F.col("at") > F.col("start")) & (F.col("at") < F.col("end")))
+    return orders.join(slots, "half_hour").where(within).select("_id", COLUMN1, "slot", "initial_forecast", "latest_forecast", "executed_volume")
+
+
+def delivered_orders_by_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order with the forecast of every half hour it delivers in."""
+    use_utc(spark)
+    wind = cut_lineage(spark, clean_forecast(read_table(spark, folder, FORECAST_FEED)))
+    return orders_by_span(wind, read_table(spark, folder, ORDER_PAGES))
+
+
 def restatements(pages: DataFrame) -> DataFrame:
     """Totals of each delivery day as known at the end of each day on which
     pages with its orders were fetched.

@@ -17,6 +17,7 @@ from ..session import cut_lineage, run_folder, use_utc
 from ..sources.store import FolderStore
 from ..sources.tables import FORECAST_FEED, ORDER_FILES, ORDER_PAGES, read_table
 from . import orders as S
+from .forecast import fill_forecast, read_filled
 
 
 def _pages_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +89,11 @@ def order_files_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     files = S.table_stream(spark, folder, ORDER_FILES)
     S.run_until_done(S.ingest_documents(files, f"{root}/records", f"{root}/quarantine", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/records").drop("batch_id")
+
+
+def stream_forecast_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned forecast, kept current while the feed's lines arrive."""
+    use_utc(spark)
+    root = run_folder(spark, "streams/forecast")
+    S.run_until_done(fill_forecast(S.table_stream(spark, folder, FORECAST_FEED), f"{root}/table", f"{root}/checkpoint"))
+    return read_filled(spark, f"{root}/table")

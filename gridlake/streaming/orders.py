@@ -264,8 +264,8 @@ def stream_rolling_median(wind: DataFrame, pages: DataFrame, table: str, checkpo
 def ingest_documents(files: DataFrame, records_path: str, quarantine_path: str, checkpoint: str) -> StreamingQuery:
     """Unnest usable documents into ``records_path`` and list unusable ones in
     ``quarantine_path``. Each file counts once: file names seen before are
-    dropped by checkpointed state, and each batch writes its own partition,
-    so a replayed batch overwrites rather than doubles its output."""
+    dropped by checkpointed state, and each batch writes its own folder, with
+    or without rows, so a replayed batch overwrites rather than doubles its output."""
     spark = files.sparkSession
     unique = files.dropDuplicates(["file_name"])
 
@@ -275,8 +275,6 @@ def ingest_documents(files: DataFrame, records_path: str, quarantine_path: str,
         issues = checked.where(F.col("reason").isNotNull()).select("file_name", "reason")
         records = document_records(batch)
         for df, path in ((records, records_path), (issues, quarantine_path)):
-            df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch_id").parquet(path)
+            _append_batch(path)(df, batch_id)
 
     return _start(unique, checkpoint, batch=write)

@@ -10,6 +10,7 @@ from gridlake.plans import forecast_reports, loading, market, orders
 from gridlake.sources.store import FolderStore
 from gridlake.streaming import jobs
 from gridlake.streaming import orders as streams
+from gridlake.streaming.forecast import fill_forecast, read_filled
 from tests.frames import assert_same_rows
 
 STORED = {
@@ -77,3 +78,22 @@ def test_open_slots_are_reported(spark, sf001):
     delivered = orders.record_copies(pages, with_page=False, fields=["DeliveryStart"]).select(orders.P.delivery_time("DeliveryStart").alias("t"))
     totals = jobs.stream_slot_totals_watermark(spark, sf001).agg(F.sum("copies"), F.max("slot")).first()
     assert tuple(totals) == tuple(delivered.where("t is not null").agg(F.count("*"), F.max("t")).first())
+
+
+def test_forecast_filled_from_scattered_batches(spark, odd, scratch_dir):
+    """Lines arrive in random order, stop half-way and go on from the checkpoint."""
+    lines = spark.read.parquet(f"{odd}/forecast_feed.parquet").repartition(6, F.xxhash64("Column1", F.lit(3)))
+    for part in range(6):
+        landed = lines.where(F.spark_partition_id() == part).coalesce(1)
+        landed.write.mode("append").parquet(f"{scratch_dir}/landing")
+        if part in (2, 5):
+            feed = streams.file_stream(spark, f"{scratch_dir}/landing", files_per_batch=1)
+            streams.run_until_done(fill_forecast(feed, f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"))
+    rows = read_filled(spark, f"{scratch_dir}/table")
+    assert_same_rows(rows.toPandas(), market.wind_forecast_job(spark, odd).toPandas())
+
+
+def test_no_usable_document(spark, scratch_dir):
+    files = spark.createDataFrame([("a.json", "not a document")], "file_name string, body string").withColumn("received_at", F.timestamp_seconds(F.lit(0)))
+    files.write.parquet(f"{scratch_dir}/order_files.parquet")
+    assert jobs.order_files_stream_ingest(spark, scratch_dir).count() == 0

@@ -99,3 +99,43 @@ def test_restatements(spark, odd, copies):
             expected[delivery_day, fetch_day] = (len(volumes), float(sum(executed)) if executed else None)
     rows = trading.delivery_day_restatements(spark, odd).collect()
     assert {tuple(r)[:2]: tuple(r)[2:] for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_settlement(spark, odd, current):
+    prices = {tuple(r)[:4]: r.clearing_price for r in trading.auction_clearing_prices(spark, odd).collect()}
+    expected = defaultdict(lambda: [0, 0, None, None])
+    for record in current.values():
+        start, end, volume = delivery(record["DeliveryStart"]), delivery(record["DeliveryEnd"]), number(record["ExecutedVolume"])
+        if not start or not volume:
+            continue
+        member, currency = record["MemberName"], record["SettlementCurrency"]
+        currency = currency and currency.strip(" ").upper()
+        total = expected[member and member.strip(" ").lower(), f"{start:%Y-%m-%d}", currency]
+        price = prices.get((record["MarketName"], record["BiddingLevelName"], currency, start))
+        if price is None or end is None or end <= start:
+            total[1] += 1
+            continue
+        energy = volume * int((end - start).total_seconds())
+        total[0] += 1
+        total[2] = (total[2] or 0) + energy
+        total[3] = (total[3] or 0) + energy * Decimal(str(price))
+    rows = {tuple(r)[:3]: tuple(r)[3:] for r in trading.member_settlement_job(spark, odd).collect()}
+    hours = lambda total: None if total is None else pytest.approx(float(total) / 3600)
+    assert rows == {key: (a, b, hours(c), hours(d)) for key, (a, b, c, d) in expected.items()}
+    assert {bool(a) for a, *_ in expected.values()} == {True, False}
+
+
+def test_orders_by_span(spark, odd, current):
+    from gridlake.plans.market import wind_forecast_job
+
+    wind = [r for r in wind_forecast_job(spark, odd).collect() if r.outTurnPublishingPeriodCommencingTime]
+    expected = []
+    for _id, record in current.items():
+        start, end = delivery(record["DeliveryStart"]), delivery(record["DeliveryEnd"])
+        for r in wind:
+            at = r.outTurnPublishingPeriodCommencingTime
+            if start and (at == start or end and start < at < end):
+                volume = number(record["ExecutedVolume"])
+                expected.append((_id, r.Column1, at, r.initialForecastSpnGeneration, r.latestForecastSpnGeneration, None if volume is None else float(volume)))
+    order = lambda row: (row[0], row[1])
+    assert sorted(map(tuple, trading.delivered_orders_by_span(spark, odd).collect()), key=order) == sorted(expected, key=order)
