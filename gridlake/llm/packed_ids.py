@@ -10,6 +10,7 @@ find the block of a document.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer
 
 from ..session import Stages
 from ..sources.tables import read_table
-from .pieces import PieceEncoder
+from .pieces import PieceEncoder, split_texts
 
 END_OF_DOCUMENT = 0
 BLOCK_BYTES = 1 << 20
@@ -65,19 +66,44 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> PieceEncoder:
-    """Encodes each distinct piece of text once; for byte-level tokenizers,
-    whose pieces don't influence each other."""
-    tokenizer = _tokenizer(definition)
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies spell each byte: visible
+    Latin-1 characters stand for themselves, the others follow from U+0100."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(0x100 + k) for k, byte in enumerate(others)}
+
+
+class _PieceIds(dict):
+    """The ids of pieces of text, as bytes; a new piece is merged when first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._merge, self._letters = tokenizer.model.tokenize, _byte_letters()
+
+    def __missing__(self, piece: str) -> bytes:
+        tokens = self._merge(piece.encode().decode("latin-1").translate(self._letters))
+        self[piece] = ids = array("I", [token.id for token in tokens]).tobytes()
+        return ids
+
 
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
-        found = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        ends = np.searchsorted(np.array(found.word_ids), np.arange(len(pieces)), side="right") * 4
-        return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+class _Encoder(PieceEncoder):
+    """Encodes texts by looking up each of their pieces; for byte-level
+    tokenizers, whose pieces don't influence each other."""
 
-    return PieceEncoder(encode_pieces)
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(list)
+        self._known = _PieceIds(tokenizer)
+
+    def _look_up(self, texts: list[str]) -> list[bytes]:
+        if len(self._known) > self._remembered:
+            self._known.clear()
+        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in split_texts(texts)] if texts else []
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    return _Encoder(_tokenizer(definition))
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -185,6 +211,18 @@ def read_ids(spark: SparkSession, path: str, bits: int) -> DataFrame:
     return _with_start(_read_parts(spark, path, bits), path)
 
 
+def read_document(spark: SparkSession, path: str, bits: int, doc_id: int) -> np.ndarray:
+    """The ids of one document, from its block alone: the files' statistics
+    find the block, and only the document's own bytes are unpacked."""
+    blocks = spark.read.schema(_BLOCK_DDL).parquet(path).where((F.col("first_doc_id") <= doc_id) & (F.col("last_doc_id") >= doc_id))
+    block = blocks.where(F.array_contains("doc_ids", F.lit(doc_id).cast("long"))).select("doc_ids", "counts", "packed").first()
+    if block is None:
+        raise KeyError(doc_id)
+    place = block.doc_ids.index(doc_id)
+    start = sum((count * bits + 7) // 8 for count in block.counts[:place])
+    return unpack(memoryview(block.packed)[start:], bits, 0, block.counts[place])
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode the folder's ``documents``, write them packed and describe what is read back.
 

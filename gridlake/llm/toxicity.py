@@ -36,7 +36,7 @@ def word_features(word: str) -> tuple[int, ...]:
 
 def pattern_features(text: str) -> list[int]:
     found = [number for number, pattern in _PATTERNS.items() if pattern.search(text)]
-    upper = sum(map(str.isupper, text[:2000])) if text.isupper() else 0
+    upper = sum(map(str.isupper, text)) if text.isupper() else 0
     return [_SHOUTING, *found] if upper > 20 else found
 
 

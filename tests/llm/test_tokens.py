@@ -74,12 +74,15 @@ def test_packed_documents_read_back(spark, docs, tmp_path):
     library.encode_special_tokens = True
     packed_ids.write_ids(packed_ids.encode(docs, name), f"{tmp_path}/ids")
     rows = packed_ids.read_ids(spark, f"{tmp_path}/ids", packed_ids.bits_needed(library.get_vocab_size())).collect()
-    start = 0
+    start, bits = 0, packed_ids.bits_needed(library.get_vocab_size())
     for row, source in zip(sorted(rows), sorted(docs.collect(), key=lambda r: r.doc_id), strict=True):
         ids = library.encode(source.text or "", add_special_tokens=False).ids + [0]
         assert (row.doc_id, row.start, row.n_tokens) == (source.doc_id, start, len(ids))
         assert zlib.crc32(bytes(row.ids)) == zlib.crc32(np.array(ids, "<u4").tobytes())
+        assert packed_ids.read_document(spark, f"{tmp_path}/ids", bits, row.doc_id).tolist() == ids
         start += len(ids)
+    with pytest.raises(KeyError):
+        packed_ids.read_document(spark, f"{tmp_path}/ids", bits, 2)
 
 
 def test_tables_without_rows(docs):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlake.llm import quality, toxicity
+from gridlake.llm.toxicity import pattern_features
 from gridlake.llm.weak_labels import fit_linear, posterior_labels
 from tests.conftest import data_root
 
@@ -60,3 +61,7 @@ def test_odd_rows_and_tables_without_rows(spark):
     judged = {r.doc_id: r.kept for r in quality.quality(docs).collect()}
     assert len(judged) == len(texts) and not (judged[0] or judged[1] or judged[2])
     assert quality.quality(docs.where("false")).count() == 0
+
+
+def test_capitals_far_into_a_text():
+    assert pattern_features("1" * 5_000 + " " + "SHOUTED WORDS " * 3) == pattern_features("SHOUTED WORDS " * 3) != []
