@@ -164,14 +164,14 @@ _BLOCK_DDL = (
 )
 
 
-def write_ids(encoded: DataFrame, path: str) -> None:
-    """Write ``encode``'s rows as block files under ``path``, in ascending doc_id order.
+def write_ids(docs: DataFrame, tokenizer_file: str, path: str) -> None:
+    """Encode ``docs`` and write the ids as block files under ``path``, in ascending doc_id order.
 
-    Each file holds a range of ids; ``part`` numbers the files in order.
-    ``encoded`` is read twice, so pass stored rows.
+    Each file holds a range of ids; ``part`` numbers the files in order. The
+    texts are ordered first, so each is encoded once, where it is written.
     """
-    in_order = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "packed")
-    in_order.mapInArrow(_blocks, _BLOCK_DDL).write.parquet(path)
+    in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    encode(in_order, tokenizer_file).mapInArrow(_blocks, _BLOCK_DDL).write.parquet(path)
 
 
 def _read_parts(spark: SparkSession, path: str, bits: int) -> DataFrame:
@@ -234,7 +234,7 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | Non
         bits = bits_needed(_tokenizer(file.read()).get_vocab_size())
     with Stages(spark, "packed-ids") as stages:
         path = stages.new_folder(keep=True)
-        write_ids(stages.store(encode(read_table(spark, folder, "documents"), tokenizer_file)), path)
+        write_ids(read_table(spark, folder, "documents"), tokenizer_file, path)
     # Digests are taken where the ids are unpacked, so only they are moved.
     read = _read_parts(spark, path, bits).select("part", "doc_id", "start_in_part", "n_tokens", F.crc32("ids").alias("ids_crc32"))
     return _with_start(read, path)

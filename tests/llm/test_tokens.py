@@ -72,7 +72,7 @@ def test_packed_documents_read_back(spark, docs, tmp_path):
     name = f"{FOLDER}/byte_bpe_50k.json"
     library = Tokenizer.from_file(name)
     library.encode_special_tokens = True
-    packed_ids.write_ids(packed_ids.encode(docs, name), f"{tmp_path}/ids")
+    packed_ids.write_ids(docs, name, f"{tmp_path}/ids")
     rows = packed_ids.read_ids(spark, f"{tmp_path}/ids", packed_ids.bits_needed(library.get_vocab_size())).collect()
     start, bits = 0, packed_ids.bits_needed(library.get_vocab_size())
     for row, source in zip(sorted(rows), sorted(docs.collect(), key=lambda r: r.doc_id), strict=True):
