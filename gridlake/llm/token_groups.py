@@ -183,7 +183,9 @@ def groups_to_bound(sets: DataFrame, groups: DataFrame, threshold: Threshold, st
 
 def within_bound(compared: DataFrame, groups: DataFrame, threshold: Threshold) -> DataFrame:
     """The rows of ``compared`` whose text (b) has enough tokens in the union
-    of the group of a, that is in its centre or in what members add to it."""
+    of the group of a, that is in its centre or in what members add to it.
+    A group of one text has no more to open."""
+    compared = compared.join(groups.select("a").distinct(), "a", "left_semi")
     union = groups.select("a", F.explode("adds").alias("token")).distinct()
     more = compared.select("a", "b", F.explode("adds").alias("token")).join(union, ["a", "token"]).groupBy("a", "b").agg(F.count("*").alias("more"))
     bound = F.col("both") + F.coalesce("more", F.lit(0))
