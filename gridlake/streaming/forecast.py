@@ -34,13 +34,35 @@ def _between(time: Column, low, high) -> Column:
     return reduce(lambda a, b: a & b, [b for b in bounds if b is not None], time.isNotNull())
 
 
+def refilled(received: DataFrame, own: DataFrame) -> DataFrame:
+    """The cleaned lines that a batch adds or changes.
+
+    ``own`` holds the batch's lines and ``received`` all lines so far, these
+    included. Only a stretch is filled again: from the known values before the
+    batch's earliest time to those after its latest.
+    """
+    time = P.forecast_time(TIME)
+    low, high = own.agg(F.min(time), F.max(time)).first()
+    stretch = own.where(time.isNull())  # lines without a readable time change no others
+    changed = F.col(TIME).isNull()
+    if low is not None:
+        known = coerce_forecast(received)
+        low, high = _around(known, low, high)
+        # Lines of one time are ordered among themselves, so known values one
+        # time further out close the gaps at both ends.
+        outer = _around(known, F.lit(low), F.lit(high))
+        outer = (None if low is None else outer[0], None if high is None else outer[1])
+        stretch = received.where(_between(time, *outer)).unionByName(stretch)
+        changed |= _between(F.col(TIME), low, high)
+    return clean_forecast(stretch).where(changed)
+
+
 def fill_forecast(feed: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Clean and fill the lines of a streamed forecast into ``table``.
 
-    Each batch adds its lines to those received and fills again only the
-    stretch it can change: from the known values before its earliest time to
-    those after its latest. ``read_filled`` gives the current rows. A batch
-    that runs again replaces its own output.
+    Each batch adds its lines to those received and fills again only what it
+    can change. ``read_filled`` gives the current rows. A batch that runs again
+    replaces its own output.
     """
     spark = feed.sparkSession
 
@@ -48,20 +70,7 @@ def fill_forecast(feed: DataFrame, table: str, checkpoint: str) -> StreamingQuer
         _append_batch(f"{table}/received")(batch, batch_id)
         received = spark.read.parquet(f"{table}/received").drop("batch_id")
         own = spark.read.schema(feed.schema).parquet(f"{table}/received/batch_id={batch_id}")
-        time = P.forecast_time(TIME)
-        low, high = own.agg(F.min(time), F.max(time)).first()
-        stretch = own.where(time.isNull())  # lines without a readable time change no others
-        changed = F.col(TIME).isNull()
-        if low is not None:
-            known = coerce_forecast(received)
-            low, high = _around(known, low, high)
-            # Lines of one time are ordered among themselves, so known values one
-            # time further out close the gaps at both ends.
-            outer = _around(known, F.lit(low), F.lit(high))
-            outer = (None if low is None else outer[0], None if high is None else outer[1])
-            stretch = received.where(_between(time, *outer)).unionByName(stretch)
-            changed |= _between(F.col(TIME), low, high)
-        _append_batch(f"{table}/filled")(clean_forecast(stretch).where(changed), batch_id)
+        _append_batch(f"{table}/filled")(refilled(received, own), batch_id)
 
     return _start(feed, checkpoint, batch=write)
 

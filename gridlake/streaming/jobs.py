@@ -17,6 +17,7 @@ from ..session import cut_lineage, run_folder, use_utc
 from ..sources.store import FolderStore
 from ..sources.tables import FORECAST_FEED, ORDER_FILES, ORDER_PAGES, read_table
 from . import orders as S
+from .delivered import join_feeds, read_delivered
 from .forecast import fill_forecast, read_filled
 
 
@@ -97,3 +98,11 @@ def stream_forecast_fill(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "streams/forecast")
     S.run_until_done(fill_forecast(S.table_stream(spark, folder, FORECAST_FEED), f"{root}/table", f"{root}/checkpoint"))
     return read_filled(spark, f"{root}/table")
+
+
+def stream_forecast_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered orders, kept complete while both feeds still arrive."""
+    root = run_folder(spark, "streams/forecast_orders")
+    pages, feed = _pages_stream(spark, folder), S.table_stream(spark, folder, FORECAST_FEED)
+    S.run_until_done(join_feeds(feed, pages, f"{root}/table", f"{root}/checkpoint"))
+    return read_delivered(spark, f"{root}/table")
