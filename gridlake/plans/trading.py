@@ -1,6 +1,6 @@
 """What traders and settlement read off the order book: the forecast known at
 order entry, auction prices and settlement, the half hours an order delivers
-in, and how a day's totals were restated.
+in, how a day's totals were restated, and prices beside the market's.
 
 Each ``name(spark, folder)`` function runs one report over the feeds in
 ``folder``; the functions they call take the feeds as DataFrames.
@@ -8,10 +8,13 @@ Each ``name(spark, folder)`` function runs one report over the feeds in
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import parsing as P
+from ..operators.trailing_counts import trailing_median
 from ..session import cut_lineage, use_utc
 from ..sources.order_feed import current_orders, q, record_copies
 from ..sources.tables import FORECAST_FEED, ORDER_PAGES, read_table
@@ -209,3 +212,21 @@ def delivery_day_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """How each delivery day's order count and volume changed as pages arrived."""
     use_utc(spark)
     return restatements(read_table(spark, folder, ORDER_PAGES))
+
+
+def prices_beside_market(orders: DataFrame, width: timedelta = timedelta(days=30)) -> DataFrame:
+    """Each order's price and the median price of the orders in its currency
+    entered in the ``width`` of time up to it. ``orders`` has _id, entered,
+    price and currency."""
+    found = trailing_median(orders, "entered", "price", width, partition_by=["currency"])
+    return found.select("_id", "entered", "price", "compared", F.col("median").alias("median_price"))
+
+
+def order_price_vs_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's price beside the month's median, to find mistyped bids."""
+    use_utc(spark)
+    orders = current_orders(read_table(spark, folder, ORDER_PAGES), fields=["OrderEntryTime", "1P", "SettlementCurrency"]).select(
+        "_id", P.entry_time("OrderEntryTime").alias("entered"), P.decimal_text(q("1P")).cast("double").alias("price"),
+        F.upper(F.trim("SettlementCurrency")).alias("currency"),
+    )
+    return prices_beside_market(cut_lineage(spark, orders.dropna(subset=["entered", "price"])))

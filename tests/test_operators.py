@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridlake.operators.interpolate import interpolate_linear, null_runs
 from gridlake.operators.rolling import rolling_median
+from gridlake.operators.trailing_counts import trailing_median
 
 BASE = datetime(2024, 1, 1)
 HOUR_MICROS = 3_600_000_000
@@ -149,3 +151,20 @@ def test_rolling_median_approx_stays_within_rank_bound(spark):
         lo, hi = (n + 1) // 2 - e, n // 2 + 1 + e
         ranks = [i + 1 for i, v in enumerate(window) if v == r.m]
         assert ranks and any(lo <= k <= hi for k in ranks)
+
+
+def test_trailing_median_from_counts(spark):
+    """Rows exactly one width apart, ties, repeated rows, gaps and times before 1970."""
+    rng = random.Random(4)
+    start = datetime(1969, 12, 20)
+    rows = [(k, rng.choice(["a", "b", None]), start + timedelta(hours=rng.choice([0, 6, 240, 241, 500]) + rng.randrange(48)), rng.choice([1.5, 2.0, -3.0, 7.0, rng.random()])) for k in range(400)]
+    odd_rows = [(400, "a", None, 1.0), (401, "a", start, None), (402, "a", start, float("nan"))]
+    df = spark.createDataFrame(rows + odd_rows, "id int, series string, at timestamp, value double")
+    for width, parts in ((timedelta(hours=240), 30), (timedelta(hours=6), 1)):
+        expected = {}
+        for k, series, at, _ in rows:
+            frame = [v for _, s, t, v in rows if s == series and at - width < t <= at]
+            expected[k] = (len(frame), pytest.approx(median(frame)))
+        got = trailing_median(df, "at", "value", width, partition_by=["series"], parts=parts).collect()
+        assert {r.id: (r.compared, r.median) for r in got} == expected and len(got) == len(rows)
+    assert trailing_median(df.where("false"), "at", "value", timedelta(days=1), parts=24).count() == 0

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
+from statistics import median
 
 import pytest
 
@@ -139,3 +140,17 @@ def test_orders_by_span(spark, odd, current):
                 expected.append((_id, r.Column1, at, r.initialForecastSpnGeneration, r.latestForecastSpnGeneration, None if volume is None else float(volume)))
     order = lambda row: (row[0], row[1])
     assert sorted(map(tuple, trading.delivered_orders_by_span(spark, odd).collect()), key=order) == sorted(expected, key=order)
+
+
+def test_prices_beside_the_market(spark, odd, current):
+    orders = {}
+    for _id, record in current.items():
+        entered, price, currency = entry(record["OrderEntryTime"]), number(record["1P"]), record["SettlementCurrency"]
+        if entered and price is not None:
+            orders[_id] = (entered, float(price), currency and currency.strip(" ").upper())
+    expected = {}
+    for _id, (entered, price, currency) in orders.items():
+        others = [p for at, p, c in orders.values() if c == currency and entered - timedelta(days=30) < at <= entered]
+        expected[_id] = (entered, price, len(others), pytest.approx(median(others)))
+    rows = trading.order_price_vs_market(spark, odd).collect()
+    assert {r._id: tuple(r)[1:] for r in rows} == expected and len(rows) == len(expected)
