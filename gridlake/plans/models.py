@@ -2,7 +2,8 @@
 
 ``execution_probability_model`` learns from past orders how likely an order
 is to execute; ``slot_volume_forecast_model`` forecasts the next slot's
-executed volume from the rolling-median features of the joined feeds.
+executed volume from the rolling-median features of the joined feeds;
+``wind_generation_model`` corrects the published wind forecasts.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import parsing as P
-from ..session import cut_lineage
+from ..session import cut_lineage, use_utc
 from ..sources.order_feed import current_orders, q
+from ..sources.tables import FORECAST_FEED, read_table
 from . import market as M
+from .forecast import FUEL, INITIAL, LATEST, LATEST_PUBLISHED, TIME, row_order
 from .orders import _pages
 
 # Orders delivering before this instant train the model; later ones are scored.
@@ -131,3 +134,54 @@ def slot_volume_forecast_model(spark: SparkSession, folder: str, holdout: float
         F.col("next_volume").alias("actual_volume"),
         F.col("prediction").alias("forecast_volume"),
     )
+
+
+SLOT_SECONDS = 1_800
+EARLIER_SLOTS = 2
+
+
+def generation_features(forecast_raw: DataFrame) -> DataFrame:
+    """Per slot the line published last: slot, latest_forecast, out_turn, and
+    how its initial forecast and the latest ones of the slots just before it
+    differ from its latest forecast (0 where one is missing).
+
+    Generation changes little in half an hour, so neighbouring forecasts tell
+    of each other's errors. Each slot's forecasts are copied to the slots that
+    look back on it and meet there in one grouping.
+    """
+    line = F.struct(P.digits_only(LATEST).alias("latest"), P.digits_only(INITIAL).alias("initial"), P.decimal_text(FUEL).cast("double").alias("out_turn"))
+    slots = (
+        forecast_raw.select(P.forecast_time(TIME).alias("slot"), line.alias("line"), F.struct(P.forecast_time(LATEST_PUBLISHED), row_order()[0]).alias("rank"))
+        .where("slot IS NOT NULL").groupBy("slot").agg(F.max_by("line", "rank").alias("line")).select("slot", "line.*")
+    )
+    copies = slots.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(EARLIER_SLOTS)))).withColumn(
+        "slot", F.timestamp_seconds(F.unix_timestamp("slot") + F.col("back") * SLOT_SECONDS)
+    )
+    seen = lambda name, back: F.max(F.when(F.col("back") == back, F.col(name)))
+    forecasts = copies.groupBy("slot").agg(
+        seen("latest", 0).alias("latest_forecast"), seen("out_turn", 0).alias("out_turn"), seen("initial", 0).alias("initial"),
+        *[seen("latest", back).alias(f"latest_{back}") for back in range(1, EARLIER_SLOTS + 1)],
+    )
+    inputs = ["initial", *(f"latest_{back}" for back in range(1, EARLIER_SLOTS + 1))]
+    usable = forecasts.where("latest_forecast IS NOT NULL")
+    return usable.withColumns({c: F.coalesce(F.col(c) - F.col("latest_forecast"), F.lit(0.0)) for c in inputs})
+
+
+def wind_generation_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted generation of each slot from the cutoff on.
+
+    A linear model learns from earlier out-turns how far the latest forecast
+    misses. Without any to learn from, the latest forecast stands.
+    """
+    use_utc(spark)
+    features = cut_lineage(spark, generation_features(read_table(spark, folder, FORECAST_FEED)))
+    inputs = [c for c in features.columns if c not in ("slot", "latest_forecast", "out_turn")]
+    data = VectorAssembler(inputCols=inputs, outputCol="features").transform(features.withColumn("miss", F.col("out_turn") - F.col("latest_forecast")))
+    cutoff = F.lit(TRAINING_CUTOFF.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    train, later = data.where((F.col("slot") < cutoff) & F.col("miss").isNotNull()), data.where(F.col("slot") >= cutoff)
+    if train.isEmpty():
+        return later.select("slot", "latest_forecast", F.col("latest_forecast").alias("generation"))
+    # No constant: where all forecasts agree there is nothing to correct.
+    model = LinearRegression(featuresCol="features", labelCol="miss", fitIntercept=False, regParam=0.01)
+    scored = model.fit(train).transform(later)
+    return scored.select("slot", "latest_forecast", (F.col("latest_forecast") + F.col("prediction")).alias("generation"))

@@ -1,5 +1,5 @@
 """Approximate reports stay within their stated bounds of the exact values,
-and the execution model ranks held-out orders better than chance."""
+and the models do better on held-out rows than no model."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from gridlake.functions import parsing as P
 from gridlake.plans import models as MD
 from gridlake.plans import orders as O
 from gridlake.sources.order_feed import current_orders, q, record_copies
-from gridlake.sources.tables import ORDER_PAGES, read_table
+from gridlake.sources.tables import FORECAST_FEED, ORDER_PAGES, read_table
+
+from .conftest import data_root
 
 
 @pytest.fixture(params=["sf001", "odd"])
@@ -94,3 +96,26 @@ def test_execution_model_ranks_held_out_orders(spark, sf001):
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(joined)
     assert auc >= 0.65
+
+
+def test_generation_model_beats_the_latest_forecast(spark):
+    folder = f"{data_root()}/sf0.1"
+    out_turns = MD.generation_features(read_table(spark, folder, FORECAST_FEED)).select("slot", "out_turn")
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("out_turn")))
+    generation, latest = MD.wind_generation_model(spark, folder).join(out_turns, "slot").agg(error("generation"), error("latest_forecast")).first()
+    assert generation < 0.9 * latest
+
+
+def test_generation_model_uses_no_later_rows(spark, odd, scratch_dir):
+    """Out-turns from the cutoff on, and whatever follows a slot, change nothing."""
+    feed = read_table(spark, odd, FORECAST_FEED)
+    at = P.forecast_time("outTurnPublishingPeriodCommencingTime")
+    late, end = at >= F.lit("2024-01-01").cast("timestamp"), F.lit("2024-01-03").cast("timestamp")
+    changed = feed.where(at < end).withColumn("fuelTypeGeneration", F.when(late, "1").otherwise(F.col("fuelTypeGeneration")))
+    changed.write.parquet(f"{scratch_dir}/all/forecast_feed.parquet")
+    feed.where(late).write.parquet(f"{scratch_dir}/untrained/forecast_feed.parquet")
+    before = {r.slot: r.generation for r in MD.wind_generation_model(spark, odd).where(F.col("slot") < end).collect()}
+    after = {r.slot: r.generation for r in MD.wind_generation_model(spark, f"{scratch_dir}/all").collect()}
+    assert after == pytest.approx(before) and None not in before.values() and before
+    untrained = MD.wind_generation_model(spark, f"{scratch_dir}/untrained")
+    assert untrained.where("generation = latest_forecast").count() == untrained.count() > 0
