@@ -347,21 +347,18 @@ def order_versions_history(spark: SparkSession, folder: str) -> DataFrame:
         "_id", fingerprint().alias("version_key"), q("ExecutedVolume"), q("TradeID"), F.struct("fetched_at", "page_id", "pos").alias("first")
     )
     stored = store.read("order_versions")
-    seen = seen if stored is None else seen.unionByName(stored)
-    versions = store.replace("order_versions", seen.groupBy("_id", "version_key").agg(
+    seen = seen if stored is None else seen.unionByName(stored.select(*[q(c) for c in seen.columns]))
+    versions = seen.groupBy("_id", "version_key").agg(
         F.any_value("ExecutedVolume").alias("ExecutedVolume"), F.any_value("TradeID").alias("TradeID"), F.min("first").alias("first")
-    ))
-    w = Window.partitionBy("_id").orderBy("first")
-    nxt = F.lead("first.fetched_at").over(w)
-    return versions.select(
-        "_id",
-        F.row_number().over(w).cast("int").alias("version"),
-        q("ExecutedVolume"),
-        q("TradeID"),
-        F.col("first.fetched_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        F.lead("first").over(w).isNull().alias("is_current"),
     )
+    w = Window.partitionBy("_id").orderBy("first")
+    history = store.replace("order_versions", versions.withColumns({
+        "version": F.row_number().over(w).cast("int"),
+        "valid_from": F.col("first.fetched_at"),
+        "valid_to": F.lead("first.fetched_at").over(w),
+        "is_current": F.lead("first").over(w).isNull(),
+    }))
+    return history.select("_id", "version", "ExecutedVolume", "TradeID", "valid_from", "valid_to", "is_current")
 
 
 def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import parsing as P
 from ..operators.rolling import rolling_median
-from ..session import cut_lineage
+from ..session import Stages
 from ..sources.order_documents import checked_documents, document_records
 from ..sources.order_feed import RECORD_FIELDS, fingerprint, q, record_copies
 from ..sources.store import FolderStore
@@ -232,8 +232,7 @@ def stream_rolling_median(wind: DataFrame, pages: DataFrame, table: str, checkpo
     store = FolderStore(spark, table)
     width_us = int(width / timedelta(microseconds=1))
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        changed = cut_lineage(spark, changed)
+    def merge(changed: DataFrame) -> None:
         stored = store.read("slot_totals")
         merged = changed if stored is None else stored.join(changed.select("slot"), "slot", "left_anti").unionByName(changed)
         merged = store.replace("slot_totals", merged)
@@ -255,6 +254,10 @@ def stream_rolling_median(wind: DataFrame, pages: DataFrame, table: str, checkpo
         result = recomputed if old is None else old.join(recomputed.select(TIME), TIME, "left_anti").unionByName(recomputed)
         store.replace("medians", result)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with Stages(spark, "slot_totals") as stages:  # the batch's copy goes with the batch
+            merge(stages.store(batch))
+
     return _start(slot_totals, checkpoint, mode="update", batch=update)
 
 
@@ -270,11 +273,10 @@ def ingest_documents(files: DataFrame, records_path: str, quarantine_path: str,
     unique = files.dropDuplicates(["file_name"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = cut_lineage(spark, batch)
-        checked = checked_documents(batch)
-        issues = checked.where(F.col("reason").isNotNull()).select("file_name", "reason")
-        records = document_records(batch)
-        for df, path in ((records, records_path), (issues, quarantine_path)):
-            _append_batch(path)(df, batch_id)
+        with Stages(spark, "documents") as stages:  # the batch's copy goes with the batch
+            documents = stages.store(batch)
+            issues = checked_documents(documents).where(F.col("reason").isNotNull()).select("file_name", "reason")
+            for df, path in ((document_records(documents), records_path), (issues, quarantine_path)):
+                _append_batch(path)(df, batch_id)
 
     return _start(unique, checkpoint, batch=write)

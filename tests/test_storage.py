@@ -3,6 +3,8 @@ over tables of one file and of many."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +99,27 @@ def test_no_usable_document(spark, scratch_dir):
     files = spark.createDataFrame([("a.json", "not a document")], "file_name string, body string").withColumn("received_at", F.timestamp_seconds(F.lit(0)))
     files.write.parquet(f"{scratch_dir}/order_files.parquet")
     assert jobs.order_files_stream_ingest(spark, scratch_dir).count() == 0
+
+
+def test_a_new_version_closes_the_stored_one(spark, odd, scratch_dir):
+    """Pages that arrive later close the versions stored before them."""
+    pages = spark.read.parquet(f"{odd}/order_pages.parquet")
+    middle = pages.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    pages.where(F.col("fetched_at") <= middle).write.parquet(f"{scratch_dir}/order_pages.parquet")
+    orders.order_versions_history(spark, scratch_dir)
+    pages.where(F.col("fetched_at") > middle).write.mode("append").parquet(f"{scratch_dir}/order_pages.parquet")
+    orders.order_versions_history(spark, scratch_dir)
+    history = defaultdict(dict)
+    copies = orders.record_copies(pages).collect()
+    for r in sorted(copies, key=lambda r: (r.fetched_at, r.page_id, r.pos)):
+        history[r._id].setdefault(tuple(r[:24]), r)
+    expected = set()
+    for _id, versions in history.items():
+        rows = list(versions.values())
+        for k, r in enumerate(rows):
+            later = rows[k + 1].fetched_at if k + 1 < len(rows) else None
+            expected.add((_id, k + 1, r.ExecutedVolume, r.TradeID, r.fetched_at, later, later is None))
+    stored = FolderStore.of_input(spark, scratch_dir).read("order_versions")
+    names = ["_id", "version", "ExecutedVolume", "TradeID", "valid_from", "valid_to", "is_current"]
+    got = [tuple(r) for r in stored.select(*names).collect()]
+    assert set(got) == expected and len(got) == len(expected) and any(not r[-1] for r in got)
