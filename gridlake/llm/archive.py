@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import Stages
 from ..sources.tables import read_table
+from .skew import look_up
 
 LINE = "\r\n"
 SMALLEST_REVISIT = 1_000
@@ -42,9 +43,17 @@ def write_archive(pages: DataFrame, path: str, *, captured_at: str, smallest_rev
     keyed = pages.select("page_id", "url", body.alias("payload")).withColumn("digest", F.sha2("payload", 256))
     keyed.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
 
-    rows = keyed.select("page_id", "url", "digest", F.octet_length("payload").alias("bytes"), F.sha1("payload").alias("sha1"))
-    holders = rows.where(F.col("bytes") >= smallest_revisit).groupBy("digest").agg(F.max("page_id").alias("holder"))
-    rows = rows.join(holders, "digest", "left").withColumn("revisit", F.coalesce(F.col("holder") != F.col("page_id"), F.lit(False)))
+    with Stages(pages.sparkSession, "archive") as stages:
+        rows = stages.store(keyed.select("page_id", "url", "digest", F.octet_length("payload").alias("bytes"), F.sha1("payload").alias("sha1")))
+        holders = rows.where(F.col("bytes") >= smallest_revisit).groupBy("digest").agg(F.max("page_id").alias("holder"))
+        rows = look_up(rows, holders, "digest", spread_by="page_id", how="left")
+        _with_headers(rows, captured_at).write.parquet(f"{path}/headers")
+
+
+def _with_headers(rows: DataFrame, captured_at: str) -> DataFrame:
+    """The header block of each record: page_id, digest, header. ``rows`` has
+    page_id, url, digest, bytes, sha1 and the holder of the payload, if any."""
+    rows = rows.withColumn("revisit", F.coalesce(F.col("holder") != F.col("page_id"), F.lit(False)))
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}"),
@@ -64,7 +73,7 @@ def write_archive(pages: DataFrame, path: str, *, captured_at: str, smallest_rev
         _header("Content-Length", length.cast("string")),
         F.lit(LINE), http,
     )
-    rows.select("page_id", "digest", header.alias("header")).write.parquet(f"{path}/headers")
+    return rows.select("page_id", "digest", header.alias("header"))
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
@@ -83,7 +92,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     headers = spark.read.parquet(f"{path}/headers")
     header, end = F.encode("header", "UTF-8"), F.encode(F.lit(LINE * 2), "UTF-8")
     revisit = F.col("header").contains(f"{LINE}WARC-Type: revisit{LINE}")
-    return headers.join(read_payloads(spark, path), "digest").select(
+    return look_up(headers, read_payloads(spark, path), "digest", spread_by="page_id").select(
         "page_id", F.when(revisit, F.concat(header, end)).otherwise(F.concat(header, "payload", end)).alias("record")
     )
 
@@ -95,7 +104,7 @@ def describe_records(spark: SparkSession, path: str) -> DataFrame:
         "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
     )
     field = lambda name, value: F.regexp_extract("header", rf"\r\n{name}: {value}\r\n", 1)
-    return spark.read.parquet(f"{path}/headers").join(facts, "digest").select(
+    return look_up(spark.read.parquet(f"{path}/headers"), facts, "digest", spread_by="page_id").select(
         field("WARC-Record-ID", r"<urn:page:(-?\d+)>").cast("long").alias("page_id"),
         "payload_bytes",
         "payload_digest",

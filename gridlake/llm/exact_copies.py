@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import Stages
 from ..sources.tables import read_table
+from .skew import look_up
 
 BLANKS = r"[\x20\x09-\x0D]+"
 # A chunk ends at the first sentence end after 1,024 characters, or after 16,384.
@@ -77,7 +78,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     groups = lists.groupBy("recipe").agg(
         F.min(F.struct(-F.col("n_chars"), F.col("doc_id"))).alias("best"), F.count("*").alias("group_size")
     )
-    return lists.join(groups, "recipe").select(
+    return look_up(lists, groups, "recipe", spread_by="doc_id").select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",

@@ -9,8 +9,9 @@ coordinate and value. Similar texts collide in most coordinates, so:
   needed for texts that collide often enough to meet in at least one list;
   the long lists are skipped;
 * each list compares its texts only with its most typical one, whose values
-  are the most frequent. Of two others, one of which is unlike that one, the
-  shared runs leave room for a link or not; if they do, the two are compared.
+  are the most frequent. Two others can only be linked without its help if
+  they differ from it in the same runs, so they meet through those;
+* such pairs are kept if their signatures collide often enough.
 
 Every link is confirmed on the full sets. No step pairs all texts of a list.
 """
@@ -22,14 +23,15 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import Stages
 from ..sources.tables import read_table
 from .components import connected_components
-from .shingles import hashed, run_hashes, spaced_words
+from .shingles import run_set, set_key
+from .skew import look_up
+from .token_groups import Threshold, compare, pairs_in_groups, token_sets
 
 COORDINATES = 32
 MISSED = 1e-6
@@ -57,100 +59,56 @@ def signature(runs: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.int64) | _NAMES
 
 
-def _run_set(text: str | None, width: int) -> np.ndarray:
-    return np.unique(run_hashes(hashed(spaced_words(text)), width))
-
-
 def profiles(docs: DataFrame, width: int) -> DataFrame:
     """Per row: doc_id, n_runs, set_key (equal for equal sets) and signature;
     the last two are null without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, keys, signatures = [], [], []
-            for text in batch["text"]:
-                runs = _run_set(text.as_py(), width)
-                counts.append(len(runs))
-                keys.append(xxhash.xxh3_128_digest(runs.tobytes()) if len(runs) else None)
-                signatures.append(signature(runs) if len(runs) else None)
+            sets = [run_set(text.as_py(), width) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int64()))],
+                [
+                    batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_key, sets), pa.binary()),
+                    pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                ],
                 ["doc_id", "n_runs", "set_key", "signature"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_runs long, set_key binary, signature array<long>")
 
 
-def run_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: doc_id and its set of runs, as hashes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [_run_set(text.as_py(), width).view(np.int64) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "runs"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, runs array<long>")
-
-
-def posting_lists(signatures: DataFrame, least: int) -> DataFrame:
+def posting_lists(signatures: DataFrame, least: int, stages: Stages) -> DataFrame:
     """The lists in which texts with ``least`` collisions or more meet: value,
-    doc_id and how typical the text is, the summed frequency of its values."""
-    posted = signatures.select("doc_id", F.explode("signature").alias("value"))
-    shared = posted.groupBy("value").count().where("count > 1")
+    class_id and how typical the text is, the summed frequency of its values."""
+    posted = signatures.select("class_id", F.explode("signature").alias("value"))
+    shared = stages.store(posted.groupBy("value").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value")))
     return (
         posted.join(shared, "value")
-        .groupBy("doc_id")
+        .groupBy("class_id")
         .agg(by_rarity.alias("values"))
         .where(F.size("values") >= least)
         .withColumn("typical", F.aggregate("values", F.lit(0).cast("long"), lambda total, v: total + v["count"]))
-        .select("doc_id", "typical", F.explode(F.slice("values", 1, F.size("values") - least + 1)).alias("rare"))
-        .select("rare.value", "doc_id", "typical")
+        .select("class_id", "typical", F.explode(F.slice("values", 1, F.size("values") - least + 1)).alias("rare"))
+        .select("rare.value", "class_id", "typical")
     )
 
 
-def _linked(both: Column, size_a: Column, size_b: Column, percent: int) -> Column:
-    return 100 * both >= percent * (size_a + size_b - both)
-
-
-def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add to pairs (a, b) the sizes of their sets, the size of the
-    intersection (``both``) and what only b has (``rest``)."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("runs").alias(f"runs_{name}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").select(
-        "a", "b", F.size("runs_a").alias("size_a"), F.size("runs_b").alias("size_b"),
-        F.size(F.array_intersect("runs_a", "runs_b")).alias("both"), F.array_except("runs_b", "runs_a").alias("rest"),
-    )
-
+def colliding(pairs: DataFrame, signatures: DataFrame, least: int) -> DataFrame:
+    """The pairs (a, b) whose signatures collide in ``least`` coordinates or more."""
+    side = lambda name: signatures.select(F.col("class_id").alias(name), F.col("signature").alias(f"signature_{name}"))
+    collisions = F.size(F.array_intersect("signature_a", "signature_b"))
+    return pairs.join(side("b"), "b").join(side("a"), "a").where(collisions >= least).select("a", "b")
 
-def pairs_left(compared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of texts compared with the same typical text that may
-    still be linked across components.
 
-    Two texts share at most what the lesser of them shares with the typical
-    text, and of their other runs those that occur again in the list.
-    """
-    rest = compared.select("a", "b", F.explode("rest").alias("run"))
-    again = rest.groupBy("a", "run").count().where("count > 1").select("a", "run")
-    more = rest.join(again, ["a", "run"]).groupBy("a", "b").agg(F.count("*").alias("more"))
-    named = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"component_{name}"))
-    room = (
-        compared.drop("rest").join(more, ["a", "b"], "left").join(named("a"), "a", "left").join(named("b"), "b", "left")
-        .select(
-            "a", "b", F.col("size_b").alias("size"), "both", F.coalesce("more", F.lit(0)).alias("more"),
-            F.coalesce("component_b", "b").alias("component"),
-            (F.coalesce("component_b", "b") != F.coalesce("component_a", "a")).alias("outside"),
-        )
-        .where(100 * (F.col("both") + F.col("more")) >= percent * F.col("size"))
-    )
-    x, y = room.where("outside").alias("x"), room.alias("y")
-    most = F.least("x.both", "y.both") + F.least("x.more", "y.more")
-    may_link = _linked(most, F.col("x.size"), F.col("y.size"), percent)
-    return (
-        x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.component") != F.col("y.component")) & may_link)
-        .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b"))
-        .distinct()
-    )
+def open_texts(compared: DataFrame, threshold: Threshold) -> DataFrame:
+    """Pairs (a, b) of a typical text and one that may be linked to others of
+    its list: of their runs, enough are in the typical text or occur again."""
+    adds = compared.select("a", "b", F.explode("adds").alias("run"))
+    again = adds.groupBy("a", "run").count().where("count > 1").select("a", "run")
+    more = adds.join(again, ["a", "run"]).groupBy("a", "b").agg(F.count("*").alias("more"))
+    shared = F.col("both") + F.coalesce("more", F.lit(0))
+    return compared.join(more, ["a", "b"], "left").where(100 * shared >= threshold.percent * F.col("size_b")).select("a", "b")
 
 
 def near_copies(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
@@ -162,32 +120,43 @@ def near_copies(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFr
     ``percent`` percent of their union. Returns per row: doc_id, n_runs,
     component_id (the smallest doc_id that links lead to) and kept, true for
     the row that names its component. Null texts and texts without words are
-    linked with nothing.
+    linked with nothing. Rows that repeat a doc_id are compared by their own
+    texts.
     """
+    threshold, least = Threshold(percent), least_matches(percent / 100)
+    linked = threshold.linked(F.col("both"), F.col("size_a"), F.col("size_b"))
     with Stages(docs.sparkSession, "near-copies") as stages:
         found = stages.keep(profiles(docs, width))
-        classes = stages.keep(found.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("class_id")))
-        ones = classes.select(F.col("class_id").alias("doc_id"))
-        lists = stages.store(posting_lists(found.join(ones, "doc_id", "left_semi").dropDuplicates(["doc_id"]), least_matches(percent / 100)))
-        firsts = lists.groupBy("value").agg(F.min(F.struct(-F.col("typical"), F.col("doc_id"))).alias("first"))
-        firsts = firsts.select("value", F.col("first.doc_id").alias("a"))
-        pairs = stages.store(lists.join(firsts, "value").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct())
-        listed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        classes = found.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first_doc"), F.first("signature").alias("signature"))
+        classes = stages.store(classes.withColumn("class_id", F.monotonically_increasing_id()))
+        lists = stages.store(posting_lists(classes, least, stages))
+        firsts = lists.groupBy("value").agg(F.min(F.struct(-F.col("typical"), F.col("class_id"))).alias("first"))
+        firsts = stages.store(firsts.select("value", F.col("first.class_id").alias("a")))
+        pairs = stages.store(lists.join(firsts, "value").where("class_id <> a").select("a", F.col("class_id").alias("b")).distinct())
+
+        listed = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
+        listed = stages.store(classes.drop("signature").join(listed, "class_id"))
         # Merging moves the texts once, whatever the number of texts listed.
-        sets = stages.store(run_sets(docs.join(listed.hint("merge"), "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]))
-
-        compared = stages.store(compare(pairs, sets))
-        links = compared.where(_linked(F.col("both"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
-        components = connected_components(links, stages)
-        late = compare(stages.store(pairs_left(compared, components, percent)), sets)
-        late = late.where(_linked(F.col("both"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
+        texts = docs.join(listed.select(F.col("first_doc").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
+        sets = stages.store(token_sets(texts, width).dropDuplicates(["set_key"]).join(listed.drop("first_doc"), "set_key").drop("set_key"))
+
+        compared = stages.store(compare(pairs, sets).drop("lacks"))
+        components = connected_components(compared.where(linked).select("a", "b"), stages)
+        members = stages.store(compare(stages.store(open_texts(compared, threshold)), sets).withColumn("linked", linked))
+        late = pairs_in_groups(members, members.where("false"), components, threshold, stages)
+        late = compare(stages.store(colliding(late, classes, least)), sets).where(linked).select("a", "b")
         links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late)
-        components = stages.keep(connected_components(links, stages))
-    named = classes.join(components, classes.class_id == components.node, "left")
-    named = named.select("set_key", F.coalesce("component", "class_id").alias("component_id"))
-    return found.join(named, "set_key", "left").select(
-        "doc_id", "n_runs", F.coalesce("component_id", "doc_id").alias("component_id"),
-        (F.col("doc_id") == F.coalesce("component_id", "doc_id")).alias("kept"),
+        components = connected_components(links, stages).withColumnRenamed("node", "class_id")
+
+        named = stages.store(
+            classes.select("class_id", "set_key", "first_doc").join(components, "class_id", "left")
+            .withColumn("component", F.coalesce("component", "class_id"))
+        )
+        names = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+        named = stages.keep(look_up(named, names, "component", spread_by="class_id").select("set_key", "component_id"))
+    component = F.coalesce("component_id", "doc_id")
+    return look_up(found.drop("signature"), named, "set_key", spread_by="doc_id", how="left").select(
+        "doc_id", "n_runs", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
     )
 
 

@@ -36,3 +36,13 @@ def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
         runs *= _BASE
         runs += words[k : len(words) - width + 1 + k]
     return runs ^ (runs >> np.uint64(31))
+
+
+def run_set(text: str | None, width: int) -> np.ndarray:
+    """The distinct run hashes of a text, in ascending order."""
+    return np.unique(run_hashes(hashed(spaced_words(text)), width))
+
+
+def set_key(runs: np.ndarray) -> bytes | None:
+    """A digest that is equal for equal sets; none for an empty one."""
+    return xxhash.xxh3_128_digest(runs.tobytes()) if len(runs) else None

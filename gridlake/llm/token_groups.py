@@ -27,14 +27,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import Stages
 from ..sources.tables import read_table
 from .components import connected_components
-from .shingles import hashed, run_hashes, spaced_words
+from .shingles import run_set, set_key
 from .skew import look_up
 
 # Rounds in which texts look for a centre, and lists in which each looks.
@@ -68,24 +67,16 @@ def _floor(value: Column | int, by: int) -> Column | int:
     return F.floor(value / by) if isinstance(value, Column) else value // by
 
 
-def _tokens(text: str | None, width: int) -> np.ndarray:
-    return np.unique(run_hashes(hashed(spaced_words(text)), width))
-
-
-def _set_key(tokens: np.ndarray) -> bytes | None:
-    return xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None
-
-
 def profiles(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """Per row: doc_id, n_shingles, set_key (equal for equal sets) and posted,
     the smallest tokens: of a linked text's, more than half occur there too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [_tokens(text.as_py(), width) for text in batch["text"]]
+            sets = [run_set(text.as_py(), width) for text in batch["text"]]
             posted = [tokens[: 2 * threshold.unmatched(len(tokens)) + 1].view(np.int64) for tokens in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_key, sets), pa.binary()), pa.array(posted, pa.list_(pa.int64()))],
+                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_key, sets), pa.binary()), pa.array(posted, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_key", "posted"],
             )
 
@@ -97,9 +88,9 @@ def token_sets(docs: DataFrame, width: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [_tokens(text.as_py(), width) for text in batch["text"]]
+            sets = [run_set(text.as_py(), width) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_set_key, sets), pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_key", "tokens"]
+                [pa.array(map(set_key, sets), pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_key", "tokens"]
             )
 
     return docs.select("text").mapInArrow(run, "set_key binary, tokens array<long>")

@@ -71,3 +71,26 @@ def test_components_of_a_long_chain(spark):
 def test_similar_texts_collide_often_enough():
     assert least_matches(0.85) == 16
     assert least_matches(0.8) < 16
+
+
+def test_crowd_just_below_the_threshold(spark):
+    """Texts near one typical text, most of them not near enough to each other."""
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(200)]
+    texts = {}
+    for i in range(90):
+        words = list(base)
+        for at in rng.sample(range(200), 5):
+            words[at] = f"x{rng.randrange(6)}"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = near_copies(docs, width=3, percent=85).collect()
+    assert {r.doc_id: (r.n_runs, r.component_id) for r in rows} == brute_force(texts, 3, 85)
+
+
+def test_rows_that_repeat_a_doc_id(spark):
+    rng = random.Random(7)
+    one, two = (" ".join(f"w{rng.randrange(900)}" for _ in range(60)) for _ in range(2))
+    docs = spark.createDataFrame([(5, one), (5, two), (7, one + " end"), (8, two + " end"), (9, "else")], "doc_id long, text string")
+    rows = sorted((r.doc_id, r.component_id) for r in near_copies(docs).collect())
+    assert rows == [(5, 5), (5, 5), (7, 5), (8, 5), (9, 9)]
