@@ -11,11 +11,11 @@ row to row.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 
 LETTER, DIGIT, SIGN, SPACE, LAST_SPACE, LEAD, SHORT, LONG, END = range(9)
 # Characters with the Unicode property White_Space.
@@ -79,10 +79,17 @@ _ROW = 64
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    """Letter, digit, sign or space for every code point."""
-    first = {"L": LETTER, "N": DIGIT}
-    table = np.array([first.get(unicodedata.category(chr(c))[0], SIGN) for c in range(0x110000)], np.uint8)
-    table[[ord(c) for c in WHITE_SPACE]] = SPACE
+    """Letter, digit, sign or space for every code point.
+
+    Python's own tables follow another version of Unicode than the tokenizer
+    libraries, so one of these is asked once for the members of each class.
+    """
+    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    table = np.full(0x110000, SIGN, np.uint8)
+    for kind, members in ((LETTER, r"\p{L}"), (DIGIT, r"\p{N}"), (SPACE, r"\s")):
+        matches = tiktoken.Encoding("members", pat_str=members, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        found = bytes(matches.encode_ordinary(every)).decode()
+        table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     return table
 
 

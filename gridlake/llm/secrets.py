@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import math
+import random
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -34,6 +35,7 @@ TAGGED = "tagged"
 _NAMES = ("password", "passwd", "secret", "token", "api")  # every assignment has one of them
 
 SAMPLED_ROWS = 8_000
+WINDOWS_PER_TEXT = 20
 WINDOW = 6
 FEATURES = 1 << 16
 REMEMBERED_TOKENS = 200_000
@@ -247,14 +249,24 @@ class Scanner:
         return known, sorted(known + added, key=lambda s: (s.start, s.kind == TAGGED))
 
 
-def fit(docs: DataFrame, sampled_rows: int = SAMPLED_ROWS) -> Tagger:
+def _chosen(windows: list, seed: str, most: int) -> list:
+    """At most ``most`` of a text's windows, drawn from all of them, in text
+    order; the last, neutral one always stays."""
+    if len(windows) <= most:
+        return windows
+    drawn = random.Random(seed).sample(range(len(windows) - 1), most - 1)
+    return [windows[k] for k in sorted(drawn)] + windows[-1:]
+
+
+def fit(docs: DataFrame, sampled_rows: int = SAMPLED_ROWS, windows_per_text: int = WINDOWS_PER_TEXT) -> Tagger:
     """Fit the tagger on windows from at most ``sampled_rows`` texts, chosen by
-    a hash of their id."""
+    a hash of their id, and at most ``windows_per_text`` of each, drawn from
+    the whole text."""
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sampled_rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc_id, features, tags) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]) for features, tags in _windows(text.as_py() or "")[-20:]]
+            rows = [(doc_id, features, tags) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]) for features, tags in _chosen(_windows(text.as_py() or ""), str(doc_id), windows_per_text)]
             yield pa.RecordBatch.from_pylist([dict(zip(("doc_id", "features", "tags"), row)) for row in rows],
                                              pa.schema([("doc_id", pa.int64()), ("features", pa.list_(pa.list_(pa.int32()))), ("tags", pa.list_(pa.int32()))]))
 

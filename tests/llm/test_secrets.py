@@ -28,6 +28,14 @@ def test_best_tags_match_all_sequences():
         assert tuple(secrets.best_tags(scores, moves)) == max(itertools.product(range(3), repeat=6), key=value)
 
 
+def test_training_windows_come_from_the_whole_text():
+    windows = list(range(101))
+    drawn = [secrets._chosen(windows, str(seed), 20) for seed in range(300)]
+    assert all(len(d) == 20 and d[-1] == 100 and d == sorted(set(d)) for d in drawn)
+    assert set().union(*drawn) == set(windows)
+    assert secrets._chosen(windows[:20], "1", 20) == windows[:20] and secrets._chosen([], "1", 20) == []
+
+
 def test_tagger_finds_secrets_that_no_rule_describes(spark):
     rng = random.Random(8)
     words = lambda n: " ".join(rng.choice(["the", "house", "stands", "by", "Rivers", "and", "1999", "hills."]) for _ in range(n))

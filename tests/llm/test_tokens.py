@@ -37,6 +37,17 @@ def test_pieces_match_the_pattern():
         assert pieces.split_texts(texts) == [regex.findall(PATTERN, text) for text in texts]
 
 
+def test_every_character_is_classed_as_the_library_does():
+    with open(f"{FOLDER}/byte_bpe_multi_50k.tiktoken", "rb") as file:
+        lines = file.read()
+    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=byte_pairs.read_ranks(lines), special_tokens={})
+    # All planes that hold characters; the others are unassigned or for private use.
+    codes = [c for c in (*range(0x34000), *range(0xE0000, 0xE0200)) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{chr(c)}1" for c in codes[at : at + 4096]) for at in range(0, len(codes), 4096)]
+    for text, ids in zip(texts, byte_pairs.BytePairs(lines).encode(texts), strict=True):
+        assert ids.tolist() == library.encode_ordinary(text)
+
+
 def test_long_texts_are_cut_where_pieces_start():
     encoder = pieces.PieceEncoder(lambda new: [p.encode() for p in new], remembered=5, at_once=16)
     texts = ["", "ab  cd's \n x" * 9, "y" * 50, "short", " " * 40]
