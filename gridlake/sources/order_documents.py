@@ -1,9 +1,9 @@
 """Order documents re-sent as raw JSON text (``file_name``, ``received_at``, ``body``).
 
 A usable document is one JSON object whose ``result.records`` is a list.
-Bodies are checked and normalised by a small Arrow-batched Python step: the
-standard JSON parser keeps every bare number exactly as written (Spark's own
-JSON reader would turn ``12.50`` into ``12.5``), and the result is re-emitted
+Bodies are checked and normalised by a small Python step: the standard JSON
+parser keeps every bare number exactly as written (Spark's own JSON reader
+would turn ``12.50`` into ``12.5``), and the result is re-emitted
 with every scalar as a JSON string. Spark then parses that text with a fixed
 all-string schema and explodes the records, so all row-level work runs in
 Spark tasks, one document at a time.
@@ -11,7 +11,6 @@ Spark tasks, one document at a time.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +32,9 @@ _TEXT_RECORDS = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f
 _CHECKED = T.StructType([T.StructField("reason", T.StringType()), T.StructField("records", T.StringType())])
 
 
-@F.pandas_udf(_CHECKED)
-def check_documents(bodies: pd.Series) -> pd.DataFrame:
-    """Arrow-batched check of document bodies; see ``document_json.check``."""
-    return pd.DataFrame([document_json.check(b) for b in bodies], columns=["reason", "records"])
+# Not in Arrow batches: those hold thousands of rows, so whole documents would
+# fill a worker's memory. Plain rows reach it a hundred at a time.
+check_documents = F.udf(document_json.check, _CHECKED, useArrow=False)
 
 
 def checked_documents(files: DataFrame) -> DataFrame:

@@ -75,3 +75,10 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch_dir):
     assert back.schema.simpleString() == "struct<Column1:string,note:string,other:string>"
     got = sorted(back.collect(), key=lambda r: r.Column1)
     assert [tuple(r) for r in got[:2]] == rows[:2]
+
+
+def test_documents_reach_the_checker_in_small_batches(spark):
+    # Arrow batches hold thousands of documents, each of any size.
+    files = spark.createDataFrame([("a", None, '{"result": {"records": []}}')], "file_name string, received_at timestamp, body string")
+    plan = document_records(files)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
