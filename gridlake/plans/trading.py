@@ -72,8 +72,8 @@ def _clearing(pages: DataFrame) -> DataFrame:
 
     Every curve point of a current order is an offer; positive volume buys,
     negative sells. At a price, buyers who offer as much or more meet sellers
-    who ask as much or less. Offers are summed per price first, so a crowded
-    auction shuffles one row per price; volumes are exact decimals.
+    who ask as much or less. Each auction's offers are sorted by price once and
+    summed as they pass, so no table of all prices is held in memory.
     """
     sides = [f"{n}{side}" for n in range(1, 5) for side in "PV"]
     orders = current_orders(pages, fields=["MarketName", "BiddingLevelName", "SettlementCurrency", "DeliveryStart", *sides])
@@ -82,17 +82,18 @@ def _clearing(pages: DataFrame) -> DataFrame:
         F.col("MarketName").alias("market"), F.col("BiddingLevelName").alias("level"),
         F.upper(F.trim("SettlementCurrency")).alias("currency"), P.delivery_time("DeliveryStart").alias("slot"), F.inline(points),
     ).where("slot IS NOT NULL AND price IS NOT NULL AND volume <> 0")
+    # Sellers come before buyers at a price. So the price's first buyer, or else its last seller, has the whole
+    # match there; its other rows have no more than that, which changes neither the best match nor its lowest price.
+    by_price = Window.partitionBy(*AUCTION).orderBy("price", F.col("volume") > 0)
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
     none = F.lit(0).cast(P.EXACT_DECIMAL)
-    prices = offers.groupBy(*AUCTION, "price").agg(
-        F.count("*").alias("offers"),
-        F.sum(F.greatest("volume", none)).alias("bought"),
-        F.sum(F.greatest(-F.col("volume"), none)).alias("sold"),
-    )
-    by_price = Window.partitionBy(*AUCTION).orderBy("price")
-    demand = F.sum("bought").over(by_price.orderBy(F.col("price").desc()))
-    match = prices.withColumn("match", F.least(demand, F.sum("sold").over(by_price)))
+    bought, sold = (F.sum(F.greatest(volume, none)) for volume in (F.col("volume"), -F.col("volume")))
+    # With 38 digits, a difference would lose the last decimal.
+    exact = lambda total: F.coalesce(total, none).cast("decimal(37,12)")
+    demand = exact(bought.over(by_price.rowsBetween(first, last))) - exact(bought.over(by_price.rowsBetween(first, -1)))
+    match = offers.withColumn("match", F.least(demand, sold.over(by_price.rowsBetween(first, 0))))
     best = match.groupBy(*AUCTION).agg(
-        F.sum("offers").alias("offers"), F.max(F.struct(F.col("match"), (-F.col("price")).alias("below"))).alias("best")
+        F.count("*").alias("offers"), F.max(F.struct(F.col("match"), (-F.col("price")).alias("below"))).alias("best")
     )
     return best.select(
         *AUCTION, "offers",

@@ -83,6 +83,20 @@ def test_auctions(spark, odd, current):
     assert any(price for _, price, _ in expected.values())
 
 
+def test_auctions_with_equal_prices_and_small_volumes(spark):
+    # Made up: (auction's market, price, volume) of one offer each.
+    offers = [("A", "50", "10"), ("A", "40", "5"), ("A", "40", "5"), ("A", "40", "-8"), ("A", "40", "-4"), ("A", "60", "-6"),
+              ("B", "20", "1"), ("B", "10", "0.000000000001"), ("B", "5", "-2"), ("C", "7", "3")]
+    texts = ["MarketName", "BiddingLevelName", "SettlementCurrency", "DeliveryStart", *[f"{n}{side}" for n in range(1, 5) for side in "PV"]]
+    records = [(k, market, None, "GBP", "2024-01-01T10:00:00", price, volume, *[None] * 6) for k, (market, price, volume) in enumerate(offers)]
+    fields = ", ".join(["_id: bigint", *[f"`{name}`: string" for name in texts]])
+    pages = spark.createDataFrame([(1, datetime(2024, 1, 1), (records,))], f"page_id long, fetched_at timestamp, result struct<records: array<struct<{fields}>>>")
+    found = trading.clear_auctions(pages)
+    assert {r.market: (r.offers, r.clearing_price, r.matched_volume) for r in found.collect()} == {"A": (6, 40, 12), "B": (3, 5, 1.000000000001), "C": (1, None, 0)}
+    # Offers pass in order of price; a hash table of all prices would grow with the order book.
+    assert "HashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_restatements(spark, odd, copies):
     day = lambda record: delivery(record["DeliveryStart"]) and f"{delivery(record['DeliveryStart']):%Y-%m-%d}"
     fetched = defaultdict(list)
